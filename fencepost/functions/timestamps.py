@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 ISO_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})Z$"
 COMPAT_PATTERN = r"^([0-9]+)-([0-9]+)-([0-9]+)T([0-9]+):([0-9]+):([0-9]+)Z"
 
-_EPOCH_DAY = F.lit("1970-01-01").cast("date")
+def _epoch_day() -> Column:
+    return F.lit("1970-01-01").cast("date")
 
 
 def _group(col: Column, pattern: str, i: int) -> Column:
@@ -46,7 +47,7 @@ def parse_iso_utc(col: Column) -> Column:
     first = _first_of_month(y, mo)
     day_ok = (d >= 1) & (d <= F.dayofmonth(F.last_day(first)))
     valid = ok & first.isNotNull() & day_ok & (h <= 23) & (mi <= 59) & (s <= 59)
-    days = F.datediff(first, _EPOCH_DAY).cast("bigint") + (d - 1)
+    days = F.datediff(first, _epoch_day()).cast("bigint") + (d - 1)
     return F.when(valid, _utc_from_parts(days, h * 3600 + mi * 60 + s))
 
 
@@ -59,7 +60,7 @@ def parse_compat_utc(col: Column) -> Column:
     # that month, then the time of day in seconds.
     months = y * 12 + (mo - 1)
     first = _first_of_month(F.floor(months / 12), F.pmod(months, F.lit(12)) + 1)
-    days = F.datediff(first, _EPOCH_DAY).cast("bigint") + (d - 1)
+    days = F.datediff(first, _epoch_day()).cast("bigint") + (d - 1)
     hours = F.when(h == 12, F.lit(0)).otherwise(h)
     seconds = hours * 3600 + mi * 60 + s
     return F.when(ok & first.isNotNull(), _utc_from_parts(days, seconds))
