@@ -83,7 +83,7 @@ def epoch_millis(col: Column, ntz: bool = False) -> Column:
     """
     if ntz:
         epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-        micros = F.timestampdiff("MICROSECOND", epoch, col)
+        micros = F.timestamp_diff("MICROSECOND", epoch, col)
     else:
         micros = F.unix_micros(col)
     return F.floor(micros / F.lit(1000)).cast("bigint")

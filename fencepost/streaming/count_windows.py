@@ -1,0 +1,226 @@
+"""Count windows on a stream: a per-sensor buffer that fires on the Nth reading.
+
+Streams allow neither ``row_number`` nor a global sort, so the batch
+numbering cannot run here.  Instead each sensor keeps, in checkpointed
+state, the window size it was started with, its next window id, the
+arrival key of the last reading it took and at most ``N - 1`` pending
+readings.  In every micro-batch a sensor's new rows are de-duplicated and
+sorted by arrival; rows at or before the last taken key (a second delivery
+of a reading) are dropped; the rest join the pending readings and every
+complete block of ``N`` is emitted as one window record.  No watermark and
+no time-out is used: either could drop readings.
+
+The state function is the one piece of Python on this path.  Its work per
+call is bounded by the micro-batch (``maxFilesPerTrigger``) plus ``N - 1``
+pending readings.  Window statistics and scores are then computed by the
+same column expressions as in batch jobs.
+
+Timestamps cross into pandas as epoch microseconds, so no time zone is
+involved.  NaN does not survive the trip back from pandas inside an array
+(it arrives as null), so values travel with a parallel NaN mask and are
+restored in Spark.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
+
+from fencepost.operators.sequence import check_window
+
+
+class WindowSizeMismatch(RuntimeError):
+    """A checkpoint made with one window size was resumed with another."""
+
+
+def _kind(dt) -> str:
+    if isinstance(dt, (TimestampType, TimestampNTZType)):
+        return "time"
+    if isinstance(dt, IntegralType):
+        return "int"
+    if isinstance(dt, (DoubleType, FloatType)):
+        return "float"
+    if isinstance(dt, BooleanType):
+        return "bool"
+    return "str"
+
+
+def _carrier_type(kind: str):
+    return {"time": LongType(), "int": LongType(), "float": DoubleType(), "bool": BooleanType()}.get(kind, StringType())
+
+
+def _py(values, kind: str) -> list:
+    """Plain Python values for Arrow: ints stay exact, missing values become None."""
+    out = []
+    for x in values:
+        if x is None or (isinstance(x, float) and math.isnan(x) and kind != "float") or x is pd.NaT:
+            out.append(None)
+        elif kind in ("int", "time"):
+            out.append(int(x))
+        elif kind == "float":
+            out.append(float(x))
+        elif kind == "bool":
+            out.append(bool(x))
+        else:
+            out.append(None if (isinstance(x, float) and math.isnan(x)) else str(x))
+    return out
+
+
+def _after(frame: pd.DataFrame, order: Sequence[str], last: Sequence) -> np.ndarray:
+    """Rows whose arrival key is strictly after ``last`` (nulls sort first)."""
+    gt = np.zeros(len(frame), dtype=bool)
+    eq = np.ones(len(frame), dtype=bool)
+    for c, b in zip(order, last):
+        a = frame[c]
+        a_null = a.isna().to_numpy()
+        if b is None:
+            col_gt, col_eq = ~a_null, a_null
+        else:
+            av = a.where(~a.isna(), b)
+            col_gt = ~a_null & (av > b).to_numpy()
+            col_eq = ~a_null & (av == b).to_numpy()
+        gt |= eq & col_gt
+        eq &= col_eq
+    return gt
+
+
+def _ntz_from_micros(x: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", x, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def window_stream(
+    stream: DataFrame,
+    key: str,
+    order: Sequence[str],
+    payload: Sequence[str],
+    window: int,
+    value: str = "value",
+) -> DataFrame:
+    """Emit one record per full window of ``window`` readings per ``key``, in arrival order.
+
+    ``order`` columns give arrival (unique per reading, ascending along the
+    stream for each key); ``payload`` columns are carried into
+    ``<column>_list`` arrays.  Rows equal in every payload column count once.
+    Output columns: ``key``, ``window_id`` and the lists.
+    """
+    check_window(window)
+    payload = list(dict.fromkeys(list(order) + list(payload) + [value]))
+    types = {c: stream.schema[c].dataType for c in payload}
+    kinds = {c: _kind(types[c]) for c in payload}
+
+    def to_carrier(c: str) -> Column:
+        if kinds[c] == "time":
+            if isinstance(types[c], TimestampNTZType):
+                epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+                return F.timestamp_diff("MICROSECOND", epoch, F.col(c)).alias(c)
+            return F.unix_micros(F.col(c)).alias(c)
+        return F.col(c).cast(_carrier_type(kinds[c])).alias(c) if kinds[c] != "str" else F.col(c).cast("string").alias(c)
+
+    carried = stream.where(F.col(value).isNotNull()).select(F.col(key), *[to_carrier(c) for c in payload])
+    key_type = stream.schema[key].dataType
+    out_schema = StructType(
+        [StructField(key, key_type), StructField("window_id", LongType())]
+        + [StructField(f"{c}_list", ArrayType(_carrier_type(kinds[c]))) for c in payload]
+        + [StructField("_nan_mask", ArrayType(BooleanType()))]
+    )
+    state_schema = StructType(
+        [StructField("window_size", LongType()), StructField("next_window_id", LongType()),
+         StructField("has_last", BooleanType())]
+        + [StructField(f"last_{i}", _carrier_type(kinds[c])) for i, c in enumerate(order)]
+        + [StructField(f"pend_{i}", ArrayType(_carrier_type(kinds[c]))) for i, c in enumerate(payload)]
+        + [StructField("pend_nan", ArrayType(BooleanType()))]
+    )
+    n_order = len(order)
+
+    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            st = tuple(state.get)
+            size, next_id, has_last = st[0], st[1], st[2]
+            if size != window:
+                raise WindowSizeMismatch(f"checkpoint holds windows of {size}, not {window}")
+            last = list(st[3:3 + n_order])
+            pend = st[3 + n_order:3 + n_order + len(payload)]
+            pend_nan = st[-1] or []
+            pending = pd.DataFrame({c: list(a or []) for c, a in zip(payload, pend)})
+            if len(pending):
+                vals = pending[value].astype("float64").to_numpy()
+                vals[np.asarray(pend_nan, dtype=bool)] = np.nan
+                pending[value] = vals
+        else:
+            next_id, has_last, last = 0, False, [None] * n_order
+            pending = pd.DataFrame({c: [] for c in payload})
+        new = pd.concat(list(batches), ignore_index=True)[payload]
+        new = new.drop_duplicates().sort_values(list(order), na_position="first", kind="mergesort")
+        if has_last and len(new):
+            new = new[_after(new, order, last)]
+        rows = pd.concat([pending, new], ignore_index=True) if len(pending) else new.reset_index(drop=True)
+        n_full = len(rows) // window
+        if len(new):
+            last = [rows[c].iloc[-1] for c in order]
+            last = [None if (x is None or (isinstance(x, float) and math.isnan(x))) else x for x in last]
+            has_last = True
+        out = {key: [], "window_id": [], "_nan_mask": []}
+        for c in payload:
+            out[f"{c}_list"] = []
+        for w in range(n_full):
+            block = rows.iloc[w * window:(w + 1) * window]
+            vals = block[value].astype("float64").to_numpy()
+            mask = np.isnan(vals)
+            out[key].append(k[0])
+            out["window_id"].append(next_id + w)
+            out["_nan_mask"].append([bool(m) for m in mask])
+            for c in payload:
+                if c == value:
+                    out[f"{c}_list"].append([0.0 if m else float(v) for v, m in zip(vals, mask)])
+                else:
+                    out[f"{c}_list"].append(_py(block[c].tolist(), kinds[c]))
+        rest = rows.iloc[n_full * window:]
+        rest_vals = rest[value].astype("float64").to_numpy()
+        rest_mask = np.isnan(rest_vals)
+        pend_lists = []
+        for c in payload:
+            if c == value:
+                pend_lists.append([0.0 if m else float(v) for v, m in zip(rest_vals, rest_mask)])
+            else:
+                pend_lists.append(_py(rest[c].tolist(), kinds[c]))
+        last_py = [_py([x], kinds[c])[0] if x is not None else None for x, c in zip(last, order)]
+        state.update((window, next_id + n_full, has_last, *last_py, *pend_lists, [bool(m) for m in rest_mask]))
+        yield pd.DataFrame(out)
+
+    windows = carried.groupBy(key).applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
+    # Restore NaN from the mask and timestamps from microseconds, in Spark.
+    cols = [F.col(key), F.col("window_id")]
+    for c in payload:
+        lst = F.col(f"{c}_list")
+        if c == value:
+            lst = F.zip_with(lst, F.col("_nan_mask"), lambda v, m: F.when(m, F.lit(float("nan"))).otherwise(v))
+        elif kinds[c] == "time":
+            if isinstance(types[c], TimestampNTZType):
+                lst = F.transform(lst, _ntz_from_micros)
+            else:
+                lst = F.transform(lst, F.timestamp_micros)
+        elif not isinstance(types[c], (LongType, DoubleType, StringType, BooleanType)):
+            lst = lst.cast(ArrayType(types[c]))
+        cols.append(lst.alias(f"{c}_list"))
+    return windows.select(*cols)
