@@ -77,7 +77,8 @@ def validate_options(runs: DataFrame) -> DataFrame:
     """Check every submission of a runs table: ``accepted``, ``reason``, ``window``, ``method``."""
     w_arg, m_arg = F.col("window_arg"), F.col("method_arg")
     w_val = _window_value(w_arg)
-    window_ok = w_arg.isNull() | (w_arg.rlike(_WINDOW_TEXT) & w_val.between(1, MAX_WINDOW))
+    in_range = F.coalesce(w_val.between(1, MAX_WINDOW), F.lit(False))
+    window_ok = w_arg.isNull() | (w_arg.rlike(_WINDOW_TEXT) & in_range)
     method_ok = m_arg.isNull() | m_arg.isin("default", "tukey")
     reason = (
         F.when(F.col("input_path").isNull(), F.lit("missing_input"))
