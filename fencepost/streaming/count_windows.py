@@ -48,10 +48,6 @@ from pyspark.sql.types import (
 from fencepost.operators.sequence import check_window
 
 
-class WindowSizeMismatch(RuntimeError):
-    """A checkpoint made with one window size was resumed with another."""
-
-
 def _kind(dt) -> str:
     if isinstance(dt, (TimestampType, TimestampNTZType)):
         return "time"
@@ -68,41 +64,6 @@ def _carrier_type(kind: str):
     return {"time": LongType(), "int": LongType(), "float": DoubleType(), "bool": BooleanType()}.get(kind, StringType())
 
 
-def _py(values, kind: str) -> list:
-    """Plain Python values for Arrow: ints stay exact, missing values become None."""
-    out = []
-    for x in values:
-        if x is None or (isinstance(x, float) and math.isnan(x) and kind != "float") or x is pd.NaT:
-            out.append(None)
-        elif kind in ("int", "time"):
-            out.append(int(x))
-        elif kind == "float":
-            out.append(float(x))
-        elif kind == "bool":
-            out.append(bool(x))
-        else:
-            out.append(None if (isinstance(x, float) and math.isnan(x)) else str(x))
-    return out
-
-
-def _after(frame: pd.DataFrame, order: Sequence[str], last: Sequence) -> np.ndarray:
-    """Rows whose arrival key is strictly after ``last`` (nulls sort first)."""
-    gt = np.zeros(len(frame), dtype=bool)
-    eq = np.ones(len(frame), dtype=bool)
-    for c, b in zip(order, last):
-        a = frame[c]
-        a_null = a.isna().to_numpy()
-        if b is None:
-            col_gt, col_eq = ~a_null, a_null
-        else:
-            av = a.where(~a.isna(), b)
-            col_gt = ~a_null & (av > b).to_numpy()
-            col_eq = ~a_null & (av == b).to_numpy()
-        gt |= eq & col_gt
-        eq &= col_eq
-    return gt
-
-
 def _ntz_from_micros(x: Column) -> Column:
     return F.timestamp_add("MICROSECOND", x, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
@@ -151,12 +112,47 @@ def window_stream(
     )
     n_order = len(order)
 
+    # The state function and its helpers are nested here so that they are
+    # shipped to Python workers by value, with no import of this package.
+    def _py(values, kind: str) -> list:
+        """Plain Python values for Arrow: ints stay exact, missing values become None."""
+        out = []
+        for x in values:
+            if x is None or (isinstance(x, float) and math.isnan(x) and kind != "float") or x is pd.NaT:
+                out.append(None)
+            elif kind in ("int", "time"):
+                out.append(int(x))
+            elif kind == "float":
+                out.append(float(x))
+            elif kind == "bool":
+                out.append(bool(x))
+            else:
+                out.append(None if (isinstance(x, float) and math.isnan(x)) else str(x))
+        return out
+
+    def _after(frame: pd.DataFrame, order: Sequence[str], last: Sequence) -> np.ndarray:
+        """Rows whose arrival key is strictly after ``last`` (nulls sort first)."""
+        gt = np.zeros(len(frame), dtype=bool)
+        eq = np.ones(len(frame), dtype=bool)
+        for c, b in zip(order, last):
+            a = frame[c]
+            a_null = a.isna().to_numpy()
+            if b is None:
+                col_gt, col_eq = ~a_null, a_null
+            else:
+                av = a.where(~a.isna(), b)
+                col_gt = ~a_null & (av > b).to_numpy()
+                col_eq = ~a_null & (av == b).to_numpy()
+            gt |= eq & col_gt
+            eq &= col_eq
+        return gt
+
     def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
             st = tuple(state.get)
             size, next_id, has_last = st[0], st[1], st[2]
             if size != window:
-                raise WindowSizeMismatch(f"checkpoint holds windows of {size}, not {window}")
+                raise ValueError(f"window size mismatch: checkpoint holds windows of {size}, not {window}")
             last = list(st[3:3 + n_order])
             pend = st[3 + n_order:3 + n_order + len(payload)]
             pend_nan = st[-1] or []
