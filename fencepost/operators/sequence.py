@@ -60,26 +60,43 @@ def number_series(
     keys = list(keys)
     order_cols = _as_cols(order)
     bucket_src = order_cols[0] if bucket_col is None else _as_cols([bucket_col])[0]
-    base = df.withColumn(_BUCKET, F.floor(bucket_src / F.lit(bucket_width)).cast("bigint"))
+    base = df.withColumn(_BUCKET, _bucket(bucket_src, bucket_width))
     part_keys = keys + [_BUCKET]
-    if num_partitions:
-        base = base.repartition(num_partitions, *part_keys)
+    # Rows with a null key or order take no place.
+    present = F.lit(True)
+    for c in part_keys:
+        present = present & F.col(c).isNotNull()
+    base = base.where(present)
+    # Counts per (key, bucket) come straight from the input with map-side
+    # partial aggregation; with de-duplication only the identifying columns
+    # are shuffled for it.
+    if dedupe is not None:
+        ident = list(dict.fromkeys(part_keys + list(dedupe)))
+        counts = base.select(*ident).distinct().groupBy(*part_keys).agg(F.count(F.lit(1)).alias(_COUNT))
     else:
-        base = base.repartition(*part_keys)
+        counts = base.groupBy(*part_keys).agg(F.count(F.lit(1)).alias(_COUNT))
+    rows = base.repartition(num_partitions, *part_keys) if num_partitions else base.repartition(*part_keys)
     if dedupe is not None:
-        base = base.dropDuplicates(list(dict.fromkeys(part_keys + list(dedupe))))
-    counts = base.groupBy(*part_keys).agg(F.count(F.lit(1)).alias(_COUNT))
+        rows = rows.dropDuplicates(list(dict.fromkeys(part_keys + list(dedupe))))
     before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         *part_keys, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).cast("bigint").alias(_OFFSET)
     )
     within = Window.partitionBy(*part_keys).orderBy(*order_cols)
-    numbered = base.join(offsets, on=part_keys, how="inner")
+    numbered = rows.join(offsets, on=part_keys, how="inner")
     return numbered.withColumn(
         pos_col, (F.col(_OFFSET) + F.row_number().over(within) - F.lit(1)).cast("bigint")
     ).drop(_BUCKET, _OFFSET)
 
 
+def _bucket(col: Column, width: int) -> Column:
+    """``floor(col / width)`` in exact integer arithmetic (a shift for powers of two)."""
+    c = col.cast("bigint")
+    if width & (width - 1) == 0:
+        return F.shiftright(c, width.bit_length() - 1)
+    return ((c - F.pmod(c, F.lit(width))) / F.lit(width)).cast("bigint")
+
+
 def assign_windows(df: DataFrame, window: int, pos_col: str = "pos", window_col: str = "window_id") -> DataFrame:
     """``window_id = pos div window``: consecutive, non-overlapping count windows."""
     check_window(window)

@@ -24,7 +24,12 @@ from fencepost.functions.timestamps import parse_export_timestamp
 from fencepost.operators.sequence import number_series
 
 
-def read_export_lines(spark: SparkSession, path: str, bucket_width: int = 1 << 40) -> DataFrame:
+# A line yields up to one reading per sensor column, so files are numbered
+# in buckets of this many lines.
+LINES_PER_BUCKET = 1 << 12
+
+
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every export file under ``path`` as ``(file_name, line_no, line)``.
 
     The text source splits large files; line order is recovered from the
@@ -41,7 +46,7 @@ def read_export_lines(spark: SparkSession, path: str, bucket_width: int = 1 << 4
         F.monotonically_increasing_id().alias("_row"),
     )
     numbered = number_series(
-        raw, ["file_name"], ["_start", "_row"], bucket_col="_start", pos_col="_pos", bucket_width=bucket_width
+        raw, ["file_name"], ["_start", "_row"], bucket_col="_start", pos_col="_pos", bucket_width=1
     )
     return numbered.select("file_name", F.col("_pos").cast("int").alias("line_no"), "line")
 
@@ -107,7 +112,7 @@ def load_readings(lines: DataFrame, mode: str = "iso") -> DataFrame:
     sorted in one task).
     """
     vals = parse_values(lines, mode)
-    numbered = number_series(vals, ["file_name"], ["line_no", "sensor"], pos_col="seq")
+    numbered = number_series(vals, ["file_name"], ["line_no", "sensor"], pos_col="seq", bucket_width=LINES_PER_BUCKET)
     return numbered.select(
         "file_name", "line_no", "sensor", "seq", "ts", "value", F.lit(-1.0).alias("anomaly_score")
     )
