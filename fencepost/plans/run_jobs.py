@@ -14,8 +14,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fencepost.operators.scoring import score
+from fencepost.operators.sequence import assign_windows
+from fencepost.operators.stats import with_window_stats
+from fencepost.operators.windows import collect_windows, flatten_windows
 from fencepost.plans.options import validate_options
-from fencepost.sources.readings import score_readings
+from fencepost.sources.readings import numbered_readings
 from fencepost.sources.tables import read_table
 
 
@@ -27,26 +31,34 @@ def validate_run_options(spark: SparkSession, tables: str) -> DataFrame:
 def sweep_run_configs(spark: SparkSession, tables: str) -> DataFrame:
     """Score counts over the reading log for every accepted submission.
 
-    The submissions table is small and fixed in size (it holds job
-    requests, not data), so its distinct configurations are collected to
-    build one scoring plan per configuration; each plan runs over the whole
-    reading log.  Equal configurations are scored once.
+    The submissions table holds job requests, not data, and is small and
+    fixed in size, so its distinct configurations are collected to build
+    the plan.  Numbering does not depend on the window size: it is planned
+    once and its exchange reused by every configuration in one query; each
+    window size is cut and its quartiles computed once, and both methods are
+    scored from the same windows.
     """
     runs = validate_options(read_table(spark, tables, "detector_runs")).where(F.col("accepted"))
     configs = sorted({(r["window"], r["method"]) for r in runs.select("window", "method").distinct().collect()})
-    readings = read_table(spark, tables, "readings")
+    numbered = numbered_readings(read_table(spark, tables, "readings"))
     parts = []
-    for window, method in configs:
-        s = F.col("anomaly_score")
-        counts = score_readings(readings, window, method).agg(
-            F.count(F.lit(1)).alias("n_scored"),
-            F.count_if(s == 0.0).alias("n_low"),
-            F.count_if(s == 0.5).alias("n_normal"),
-            F.count_if(s == 1.0).alias("n_high"),
-            F.count_if(s == -1.0).alias("n_unscorable"),
-        )
-        parts.append(counts.select(F.lit(window).alias("window"), F.lit(method).alias("method"), "*"))
+    for window in sorted({w for w, _ in configs}):
+        methods = sorted({m for w, m in configs if w == window})
+        windows = with_window_stats(collect_windows(assign_windows(numbered, window), ["sensor_id"],
+                                                    ["seq", "value"], window))
+        flat = flatten_windows(windows, keep=["sensor_id", "window_id", "q1", "q3", "iqr"])
+        for method in methods:
+            s = score(method)
+            counts = flat.agg(
+                F.count(F.lit(1)).alias("n_scored"),
+                F.count_if(s == 0.0).alias("n_low"),
+                F.count_if(s == 0.5).alias("n_normal"),
+                F.count_if(s == 1.0).alias("n_high"),
+                F.count_if(s == -1.0).alias("n_unscorable"),
+            )
+            parts.append(counts.select(F.lit(window).alias("window"), F.lit(method).alias("method"), "*"))
     schema = "window int, method string, n_scored bigint, n_low bigint, n_normal bigint, n_high bigint, n_unscorable bigint"
     summary = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+    # One summary row per configuration: a side of known, tiny size.
     out = runs.join(F.broadcast(summary), on=["window", "method"])
     return out.select("run_id", "window", "method", "n_scored", "n_low", "n_normal", "n_high", "n_unscorable")

@@ -68,6 +68,13 @@ def _ntz_from_micros(x: Column) -> Column:
     return F.timestamp_add("MICROSECOND", x, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
+def _unmask(conv):
+    """Lambda restoring nulls from a mask, converting present values with ``conv``."""
+    def f(v: Column, m: Column) -> Column:
+        return F.when(~m, conv(v) if conv is not None else v)
+    return f
+
+
 def window_stream(
     stream: DataFrame,
     key: str,
@@ -102,6 +109,7 @@ def window_stream(
         [StructField(key, key_type), StructField("window_id", LongType())]
         + [StructField(f"{c}_list", ArrayType(_carrier_type(kinds[c]))) for c in payload]
         + [StructField("_nan_mask", ArrayType(BooleanType()))]
+        + [StructField(f"_null_{i}", ArrayType(BooleanType())) for i in range(len(payload))]
     )
     state_schema = StructType(
         [StructField("window_size", LongType()), StructField("next_window_id", LongType()),
@@ -147,6 +155,10 @@ def window_stream(
             eq &= col_eq
         return gt
 
+    # Arrays coming back from pandas must hold no nulls, or Spark's lambda
+    # functions fail on them; nulls travel as placeholders plus a mask.
+    placeholder = {"int": 0, "time": 0, "float": 0.0, "bool": False, "str": ""}
+
     def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
             st = tuple(state.get)
@@ -175,8 +187,9 @@ def window_stream(
             last = [None if (x is None or (isinstance(x, float) and math.isnan(x))) else x for x in last]
             has_last = True
         out = {key: [], "window_id": [], "_nan_mask": []}
-        for c in payload:
+        for i, c in enumerate(payload):
             out[f"{c}_list"] = []
+            out[f"_null_{i}"] = []
         for w in range(n_full):
             block = rows.iloc[w * window:(w + 1) * window]
             vals = block[value].astype("float64").to_numpy()
@@ -184,11 +197,15 @@ def window_stream(
             out[key].append(k[0])
             out["window_id"].append(next_id + w)
             out["_nan_mask"].append([bool(m) for m in mask])
-            for c in payload:
+            for i, c in enumerate(payload):
                 if c == value:
                     out[f"{c}_list"].append([0.0 if m else float(v) for v, m in zip(vals, mask)])
+                    out[f"_null_{i}"].append([False] * len(vals))
                 else:
-                    out[f"{c}_list"].append(_py(block[c].tolist(), kinds[c]))
+                    items = _py(block[c].tolist(), kinds[c])
+                    filler = placeholder[kinds[c]]
+                    out[f"{c}_list"].append([filler if x is None else x for x in items])
+                    out[f"_null_{i}"].append([x is None for x in items])
         rest = rows.iloc[n_full * window:]
         rest_vals = rest[value].astype("float64").to_numpy()
         rest_mask = np.isnan(rest_vals)
@@ -207,16 +224,17 @@ def window_stream(
     )
     # Restore NaN from the mask and timestamps from microseconds, in Spark.
     cols = [F.col(key), F.col("window_id")]
-    for c in payload:
+    for i, c in enumerate(payload):
         lst = F.col(f"{c}_list")
         if c == value:
             lst = F.zip_with(lst, F.col("_nan_mask"), lambda v, m: F.when(m, F.lit(float("nan"))).otherwise(v))
-        elif kinds[c] == "time":
-            if isinstance(types[c], TimestampNTZType):
-                lst = F.transform(lst, _ntz_from_micros)
+        else:
+            if kinds[c] == "time":
+                conv = _ntz_from_micros if isinstance(types[c], TimestampNTZType) else F.timestamp_micros
             else:
-                lst = F.transform(lst, F.timestamp_micros)
-        elif not isinstance(types[c], (LongType, DoubleType, StringType, BooleanType)):
-            lst = lst.cast(ArrayType(types[c]))
+                conv = None
+            lst = F.zip_with(lst, F.col(f"_null_{i}"), _unmask(conv))
+            if kinds[c] not in ("time",) and not isinstance(types[c], (LongType, DoubleType, StringType, BooleanType)):
+                lst = lst.cast(ArrayType(types[c]))
         cols.append(lst.alias(f"{c}_list"))
     return windows.select(*cols)

@@ -37,3 +37,19 @@ def test_table_form_agrees_with_python(spark):
             assert got[i].accepted and (got[i].window, got[i].method) == (o.window, o.method)
         except OptionError as e:
             assert not got[i].accepted and got[i].reason == e.reason and got[i].window is None
+
+
+def test_sweep_counts_equal_direct_scoring(spark, sf0001):
+    from fencepost.plans.run_jobs import sweep_run_configs
+    from fencepost.sources.readings import score_readings
+    from fencepost.sources.tables import read_table
+
+    readings = read_table(spark, sf0001, "readings")
+    seen = {}
+    for r in sweep_run_configs(spark, sf0001).collect():
+        key = (r.window, r.method)
+        got = (r.n_scored, r.n_low, r.n_normal, r.n_high, r.n_unscorable)
+        assert seen.setdefault(key, got) == got
+    for (window, method), got in seen.items():
+        s = [x.anomaly_score for x in score_readings(readings, window, method).select("anomaly_score").collect()]
+        assert got == (len(s), s.count(0.0), s.count(0.5), s.count(1.0), s.count(-1.0))
