@@ -22,9 +22,14 @@ def strip_cr(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """``array<string>`` of the line's fields, unquoted, empty fields kept."""
-    raw = F.split(line, _SEPARATOR, -1)
-    return F.transform(raw, _unquote)
+    """``array<string>`` of the line's fields, unquoted, empty fields kept.
+
+    Lines without a quote, nearly all of them, take a plain split on commas;
+    only quoted lines pay for the quote-aware pattern, whose look-ahead
+    grows with the line's length.
+    """
+    quoted = F.transform(F.split(line, _SEPARATOR, -1), _unquote)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
 def _unquote(field: Column) -> Column:

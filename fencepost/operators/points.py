@@ -99,7 +99,8 @@ def parse_point_lines(log: DataFrame) -> DataFrame:
     score = F.when(k1 == "anomalyScore", v1).otherwise(v2)
     vtext, ttext = g(6), g(7)
     sensor_ok = sensor.rlike(r"^[+-]?[0-9]+$")
-    value_ok = vtext.rlike(_DECIMAL)
+    # A decimal spelling may still overflow to infinity (1e999).
+    value_ok = vtext.rlike(_DECIMAL) & (F.abs(vtext.try_cast("double")) != F.lit(float("inf")))
     time_ok = ttext.rlike(r"^[0-9]{1,13}$")
     problem = (
         F.when(~shaped | ~keys_ok, F.lit("format"))

@@ -117,7 +117,7 @@ def csv_series_inventory(spark: SparkSession, tables: str, window: int = 100) ->
 
 def ingest_summary(readings: DataFrame, rejects: DataFrame, lines: DataFrame) -> DataFrame:
     """Per file: lines after the header, readings, rejects by reason, widest sensor, time range."""
-    n_lines = lines.where(F.col("line_no") > 0).groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
+    n_lines = lines.groupBy("file_name").agg(F.count_if(F.col("line_no") > 0).alias("n_lines"))
     r = readings.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_readings"), F.max("sensor").alias("max_sensor"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),

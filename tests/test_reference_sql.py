@@ -43,6 +43,10 @@ CASES = {
     "score_tukey_events_n7": (E.score_tukey_events_n7, S.SCORE_TUKEY_EVENTS_N7_SQL),
     "user_windows_events_n7": (E.user_windows_events_n7, S.USER_WINDOWS_EVENTS_N7_SQL),
     "point_replays": (P.point_replays, O.POINT_REPLAYS_SQL),
+    "parse_point_lines": (P.parse_point_lines, O.PARSE_POINT_LINES_SQL),
+    "latest_points": (P.latest_points, O.LATEST_POINTS_SQL),
+    "point_overwrites": (P.point_overwrites, O.POINT_OVERWRITES_SQL),
+    "rescored_points": (P.rescored_points, O.RESCORED_POINTS_SQL),
     "validate_run_options": (RJ.validate_run_options, O.VALIDATE_RUN_OPTIONS_SQL),
 }
 
