@@ -391,3 +391,30 @@ def readings_to_points_default(spark: SparkSession, tables: str, window: int = N
     stored, dest = _store_points(spark, tables, window, "default", "readings-to-points")
     write_line_protocol(stored, f"{dest}/lines")
     return P.with_lines(stored).select("seq", "sensor_id", "window_id", "score_tag", "time_ms", "value", "line")
+
+
+def stuck_sensor_runs(spark: SparkSession, tables: str, min_length: int = N) -> DataFrame:
+    """Stuck channels: runs of at least ``min_length`` consecutive equal values in a sensor's series.
+
+    A run long enough to fill a window gives that window an IQR of 0, so
+    its scores say nothing; the error code -999 repeated shows up here too.
+    Readings are one per seq, null values excluded, in arrival order; NaN
+    equals NaN.  Runs are islands of equal value: each reading is numbered
+    in its sensor's series and again within its (sensor, value) series, and
+    the difference is constant along a run.  Both numberings are the
+    skew-safe two-phase form, so a sensor stuck for days is never numbered
+    in one task.
+    """
+    numbered = numbered_readings(_readings(spark, tables)).select("sensor_id", "seq", "ts", "value", "pos")
+    # Grouping keys normalise NaN and -0.0, so equal values share a series.
+    by_value = number_series(numbered, ["sensor_id", "value"], ["pos"], pos_col="_vpos")
+    runs = by_value.groupBy("sensor_id", "value", (F.col("pos") - F.col("_vpos")).alias("_island")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        F.min_by("ts", "pos").alias("first_ts"),
+        F.max_by("ts", "pos").alias("last_ts"),
+    )
+    return runs.where(F.col("n") >= min_length).select(
+        "sensor_id", "value", "first_seq", "last_seq", "n", "first_ts", "last_ts"
+    )

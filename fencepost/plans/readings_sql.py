@@ -180,3 +180,9 @@ DETECT_ANOMALIES_EVENTS_SQL = _events("event_type", 100, "tukey", "event_id, eve
 DETECT_ANOMALIES_EVENTS_DEFAULT_SQL = _events("event_type", 100, "default", "event_id, event_type, window_id, value")
 SCORE_TUKEY_EVENTS_N7_SQL = _events("event_type", 7, "tukey", "event_id, event_type, window_id, value")
 USER_WINDOWS_EVENTS_N7_SQL = _events("user_id", 7, "default", "event_id, user_id, window_id, value")
+
+STUCK_SENSOR_RUNS_SQL = _WINDOWS + """
+, g AS (SELECT *, pos - row_number() OVER (PARTITION BY sensor_id, value ORDER BY pos) AS island FROM n)
+SELECT sensor_id, value, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS n,
+       arg_min(ts, pos) AS first_ts, arg_max(ts, pos) AS last_ts
+FROM g GROUP BY sensor_id, value, island HAVING count(*) >= 100"""
