@@ -418,3 +418,35 @@ def stuck_sensor_runs(spark: SparkSession, tables: str, min_length: int = N) ->
     return runs.where(F.col("n") >= min_length).select(
         "sensor_id", "value", "first_seq", "last_seq", "n", "first_ts", "last_ts"
     )
+
+
+def device_clock_faults(
+    spark: SparkSession, tables: str, tolerance_seconds: int = 60, max_delay_days: int = 365
+) -> DataFrame:
+    """Readings whose device clock is wrong, per sensor and kind of fault.
+
+    The offset is device time minus receipt time.  ``ahead``: the device
+    time is later than the receipt by more than ``tolerance_seconds``,
+    which no true reading can be.  ``reset``: the device time lies more than
+    ``max_delay_days`` before the receipt, further back than any late
+    delivery, as when a clock restarts from the epoch.  Both distort views
+    by device time (daily shares, window time spans) but not count windows,
+    which follow arrival order.  Only the faulty rows are de-duplicated by
+    seq and grouped, with partial aggregation, so a hot sensor costs nothing
+    extra.
+    """
+    r = _readings(spark, tables).select("seq", "sensor_id", "ts", "received_at")
+    offset = F.unix_micros("ts") - F.unix_micros("received_at")
+    fault = F.when(offset > F.lit(tolerance_seconds * 1_000_000), F.lit("ahead")).when(
+        offset < F.lit(-max_delay_days * 86_400_000_000), F.lit("reset")
+    )
+    faulty = r.select("seq", "sensor_id", fault.alias("fault"), offset.alias("_offset")).where(F.col("fault").isNotNull())
+    # A reading landed twice (equal in every column) is one reading.
+    faulty = faulty.distinct()
+    return faulty.groupBy("sensor_id", "fault").agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        (F.min("_offset") / F.lit(1e6)).alias("min_offset_seconds"),
+        (F.max("_offset") / F.lit(1e6)).alias("max_offset_seconds"),
+    )

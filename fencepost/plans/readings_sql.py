@@ -186,3 +186,11 @@ STUCK_SENSOR_RUNS_SQL = _WINDOWS + """
 SELECT sensor_id, value, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS n,
        arg_min(ts, pos) AS first_ts, arg_max(ts, pos) AS last_ts
 FROM g GROUP BY sensor_id, value, island HAVING count(*) >= 100"""
+DEVICE_CLOCK_FAULTS_SQL = """
+WITH r AS (SELECT DISTINCT seq, sensor_id, ts, received_at FROM readings),
+o AS (SELECT *, epoch_us(ts) - epoch_us(received_at) AS off FROM r),
+f AS (SELECT *, CASE WHEN off > 60 * 1000000::BIGINT THEN 'ahead'
+                     WHEN off < -365 * 86400 * 1000000::BIGINT THEN 'reset' END AS fault FROM o)
+SELECT sensor_id, fault, count(*) AS n_readings, min(seq) AS first_seq, max(seq) AS last_seq,
+       min(off) / 1e6 AS min_offset_seconds, max(off) / 1e6 AS max_offset_seconds
+FROM f WHERE fault IS NOT NULL GROUP BY sensor_id, fault"""
