@@ -25,11 +25,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fencepost.operators.sequence import assign_windows, check_window, number_series
-from fencepost.operators.stats import with_window_stats
-from fencepost.operators.windows import collect_windows, flatten_windows
+from fencepost.operators.stats import ranked_window_stats, with_window_stats
+from fencepost.operators.windows import collect_windows, complete_rows, flatten_windows
 
 METHODS = ("default", "tukey")
 
+# Windows of up to this many readings are gathered into one record each and
+# described from the sorted array; larger ones are ranked in pieces, so no
+# task ever holds a whole window (the window size is a job option).
+LARGE_WINDOW = 1 << 16
+
 # Band multipliers per method: (lower, upper).
 DEFAULT_MULTIPLIERS = {"default": (1.5, 3.0), "tukey": (1.5, 1.5)}
 
@@ -110,6 +115,86 @@ def scored_windows(
     return with_window_stats(windows)
 
 
+def _use_ranked(window: int, ranked: bool | None) -> bool:
+    return window > LARGE_WINDOW if ranked is None else ranked
+
+
+def describe_windows(wins: DataFrame, keys: Sequence[str], window: int, *, ranked: bool | None = None) -> DataFrame:
+    """``n_values``, ``q1``, ``q3`` and ``iqr`` of every full window of numbered rows.
+
+    ``wins`` carries ``pos``, ``window_id`` and ``value``.  ``ranked``
+    chooses the path: ``None`` ranks in pieces only windows larger than
+    ``LARGE_WINDOW``; both paths give the same numbers.
+    """
+    keys = list(keys)
+    if not _use_ranked(window, ranked):
+        w = with_window_stats(collect_windows(wins, keys, ["value"], window))
+        return w.select(*keys, "window_id", "n_values", "q1", "q3", "iqr")
+    return ranked_window_stats(complete_rows(wins, keys, window), keys)
+
+
+def describe_rows(
+    wins: DataFrame, keys: Sequence[str], fields: Sequence[str], window: int, *, ranked: bool | None = None
+) -> DataFrame:
+    """Every reading of every full window of numbered rows, with its window's statistics.
+
+    Columns: keys, ``window_id``, ``q1``, ``q3``, ``iqr``, ``idx`` (place in
+    the window), ``pos`` and ``fields``.  Small windows are gathered once and
+    unfolded; large ones (or any, with ``ranked=True``) are described by
+    :func:`ranked_window_stats` and their statistics joined back by window.
+    """
+    keys = list(keys)
+    fields = list(dict.fromkeys(list(fields) + ["value"]))
+    stats = ["q1", "q3", "iqr"]
+    if not _use_ranked(window, ranked):
+        w = with_window_stats(collect_windows(wins, keys, fields, window))
+        return flatten_windows(w, keep=keys + ["window_id"] + stats)
+    full = complete_rows(wins, keys, window)
+    described = ranked_window_stats(full, keys).select(*keys, "window_id", *stats)
+    idx = (F.col("pos") - F.col("window_id") * F.lit(window)).cast("int").alias("idx")
+    rest = [f for f in fields if f != "pos"]
+    return full.join(described, on=keys + ["window_id"]).select(*keys, "window_id", *stats, idx, "pos", *rest)
+
+
+def _windowed(df, keys, order, window, dedupe, bucket_col, bucket_width) -> DataFrame:
+    check_window(window)
+    kw = {} if bucket_width is None else {"bucket_width": bucket_width}
+    return assign_windows(number_series(df, list(keys), order, dedupe=dedupe, bucket_col=bucket_col, **kw), window)
+
+
+def window_stats(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    window: int = 100,
+    *,
+    dedupe: Sequence[str] | None = None,
+    bucket_col: str | Column | None = None,
+    bucket_width: int | None = None,
+    ranked: bool | None = None,
+) -> DataFrame:
+    """:func:`describe_windows` of ``df`` numbered per key in ``order``."""
+    wins = _windowed(df, keys, order, window, dedupe, bucket_col, bucket_width)
+    return describe_windows(wins, keys, window, ranked=ranked)
+
+
+def window_rows(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    fields: Sequence[str],
+    window: int = 100,
+    *,
+    dedupe: Sequence[str] | None = None,
+    bucket_col: str | Column | None = None,
+    bucket_width: int | None = None,
+    ranked: bool | None = None,
+) -> DataFrame:
+    """:func:`describe_rows` of ``df`` numbered per key in ``order``."""
+    wins = _windowed(df, keys, order, window, dedupe, bucket_col, bucket_width)
+    return describe_rows(wins, keys, fields, window, ranked=ranked)
+
+
 def detect_anomalies(
     df: DataFrame,
     keys: Sequence[str] | str,
@@ -124,25 +209,25 @@ def detect_anomalies(
     bucket_col: str | Column | None = None,
     bucket_width: int | None = None,
     keep_stats: bool = False,
+    ranked: bool | None = None,
 ) -> DataFrame:
     """Score every reading of every full count window by ``method``.
 
     N readings in, N readings out, per full window: keys, ``window_id``,
     ``idx`` (place in the window), ``pos``, the ``fields`` unchanged and
     ``anomaly_score``.  Nothing is filtered by score; partial tails are
-    withheld.  ``keep_stats`` also returns ``q1``, ``q3`` and ``iqr``.
+    withheld.  ``keep_stats`` also returns ``q1``, ``q3`` and ``iqr``;
+    ``ranked`` is passed to :func:`window_rows`.
     """
     check_method(method)
     _multipliers(method, lower, upper)
     keys = [keys] if isinstance(keys, str) else list(keys)
     order = [order] if isinstance(order, str) else list(order)
-    fields = list(dict.fromkeys(list(fields) + ["value"]))
-    windows = scored_windows(
-        df, keys, order, fields, window, dedupe=dedupe, bucket_col=bucket_col, bucket_width=bucket_width
+    flat = window_rows(
+        df, keys, order, fields, window, dedupe=dedupe, bucket_col=bucket_col, bucket_width=bucket_width,
+        ranked=ranked,
     )
-    stats = ["q1", "q3", "iqr"]
-    flat = flatten_windows(windows, keep=keys + ["window_id"] + stats)
     flat = flat.withColumn("anomaly_score", score(method, lower=lower, upper=upper))
     if not keep_stats:
-        flat = flat.drop(*stats)
+        flat = flat.drop("q1", "q3", "iqr")
     return flat

@@ -13,13 +13,21 @@ detector used.  Spark's ``percentile`` and ``percentile_approx`` use other
 definitions and would change scores, so the quartiles are computed from the
 sorted window array with built-in array functions, once per window.
 NaN readings fill a window slot but are left out of the quartiles.
+
+Windows too large to hold in one record take :func:`ranked_window_stats`,
+which finds the same order statistics by ranking values in pieces.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fencepost.operators.sequence import number_series
+from fencepost.session import checkpoint_base
+
 
 def finite_sorted(values: Column) -> Column:
     """Ascending values with NaN removed (infinities kept)."""
@@ -54,3 +62,64 @@ def with_window_stats(windows: DataFrame, values: Column | None = None) -> DataF
         "q3", hf6_quantile(F.col(s), 0.75)
     )
     return out.withColumn("iqr", F.col("q3") - F.col("q1")).drop(s)
+
+
+def _hf6_bounds(n: Column, p: float) -> tuple[Column, Column, Column, Column]:
+    """(h, k, lo, hi): definition 6's position and the 1-based ranks it reads."""
+    h = F.lit(float(p)) * (n + F.lit(1)).cast("double")
+    k = F.floor(h).cast("bigint")
+    lo = F.when(h < 1, F.lit(1)).when(h >= n, n).otherwise(k).cast("bigint")
+    hi = F.when(h < 1, F.lit(1)).when(h >= n, n).otherwise(k + 1).cast("bigint")
+    return h, k, lo, hi
+
+
+def ranked_window_stats(
+    rows: DataFrame,
+    keys: Sequence[str],
+    *,
+    window_col: str = "window_id",
+    value_col: str = "value",
+    pos_col: str = "pos",
+) -> DataFrame:
+    """``n_values``, ``q1``, ``q3`` and ``iqr`` per window, never holding a window in one task.
+
+    ``rows`` holds one row per reading of the windows to describe, with a
+    ``pos_col`` unique within its key.  The non-NaN values are range
+    partitioned on (window, value, pos), so even one huge window of equal
+    values is cut into pieces of bounded size, and the pieces are stored
+    (cutting the lineage).  Each value's exact rank in its window is then
+    the two-phase numbering with the piece as its bucket.  Only the at most
+    four ranks that definition 6 reads per window are joined out, on a key
+    that includes the rank, so no window becomes one hot join key.
+    """
+    wkeys = list(keys) + [window_col]
+    checkpoint_base(rows.sparkSession)
+    vals = rows.where(~F.isnan(F.col(value_col))).select(
+        *wkeys, F.col(pos_col).alias("_p"), F.col(value_col).alias("_v")
+    )
+    pieces = vals.repartitionByRange(*wkeys, "_v", "_p").withColumn("_piece", F.spark_partition_id()).checkpoint()
+    ranked = number_series(pieces, wkeys, ["_v", "_p"], bucket_col="_piece", bucket_width=1, pos_col="_rank")
+    n = F.col("n_values")
+    counts = pieces.groupBy(*wkeys).agg(F.count(F.lit(1)).alias("n_values"))
+    bounds = [_hf6_bounds(n, p) for p in (0.25, 0.75)]
+    ranks = F.array_distinct(F.array(*[b for _, _, lo, hi in bounds for b in (lo, hi)]))
+    wanted = counts.select(*wkeys, F.explode(ranks).alias("_r")).select(*wkeys, (F.col("_r") - 1).alias("_rank"))
+    picks = ranked.select(*wkeys, "_rank", "_v").join(wanted, on=wkeys + ["_rank"])
+    at = picks.groupBy(*wkeys).agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("_at"))
+    windows = rows.select(*wkeys).distinct()
+    out = windows.join(counts, on=wkeys, how="left").join(at, on=wkeys, how="left")
+    out = out.withColumn("n_values", F.coalesce(n, F.lit(0)).cast("int"))
+
+    def x(rank: Column) -> Column:
+        return F.element_at(F.col("_at"), rank - 1)
+
+    quartiles = []
+    for h, k, _, _ in bounds:
+        quartiles.append(
+            F.when(n == 0, F.lit(float("nan")))
+            .when(h < 1, x(F.lit(1).cast("bigint")))
+            .when(h >= n, x(n.cast("bigint")))
+            .otherwise(x(k) + (h - k) * (x(k + 1) - x(k)))
+        )
+    out = out.select(*wkeys, "n_values", quartiles[0].alias("q1"), quartiles[1].alias("q3"))
+    return out.withColumn("iqr", F.col("q3") - F.col("q1"))

@@ -39,6 +39,21 @@ def collect_windows(
     return out
 
 
+def complete_rows(df: DataFrame, keys: Sequence[str], window: int, *, window_col: str = "window_id") -> DataFrame:
+    """Rows of full windows only, without collecting any window.
+
+    A key's window is full when it lies below the key's reading count
+    divided by ``window``; the counts are one row per key from a partial
+    aggregation, joined back by key.
+    """
+    check_window(window)
+    totals = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_key_rows"))
+    full = df.join(totals, on=list(keys)).where(
+        F.col(window_col) < F.floor(F.col("_key_rows") / F.lit(window))
+    )
+    return full.drop("_key_rows")
+
+
 def flatten_windows(windows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Unfold window records back into one row per reading, with the index in the window."""
     cols = list(dict.fromkeys(list(keep)))

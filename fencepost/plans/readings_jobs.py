@@ -16,10 +16,16 @@ from fencepost.functions.timestamps import epoch_millis as epoch_millis_col
 from fencepost.operators import points as P
 from fencepost.operators.scoring import score
 from fencepost.operators.sequence import DEFAULT_BUCKET_WIDTH, number_series
-from fencepost.operators.windows import flatten_windows, pending_tails as tails
+from fencepost.operators.windows import pending_tails as tails
 from fencepost.plans.sinks import write_line_protocol
 from fencepost.session import work_dir
-from fencepost.sources.readings import numbered_readings, reading_windows, score_readings
+from fencepost.sources.readings import (
+    numbered_readings,
+    reading_window_rows,
+    reading_window_stats,
+    reading_windows,
+    score_readings,
+)
 from fencepost.sources.tables import read_table
 
 N = 100
@@ -41,8 +47,7 @@ def count_windows(spark: SparkSession, tables: str, window: int = N) -> DataFram
 
 def complete_windows(spark: SparkSession, tables: str, window: int = N) -> DataFrame:
     """Readings of full windows only; each sensor's open tail is withheld."""
-    w = reading_windows(_readings(spark, tables), window)
-    return flatten_windows(w, keep=["sensor_id", "window_id"]).select("seq", "sensor_id", "window_id")
+    return reading_window_rows(_readings(spark, tables), window).select("seq", "sensor_id", "window_id")
 
 
 def _window_records(windows: DataFrame) -> DataFrame:
@@ -63,25 +68,23 @@ def collect_windows(spark: SparkSession, tables: str, window: int = N) -> DataFr
 
 def window_quartiles(spark: SparkSession, tables: str, window: int = N) -> DataFrame:
     """Exact Q1 and Q3 of every full window (Hyndman-Fan definition 6)."""
-    return reading_windows(_readings(spark, tables), window).select("sensor_id", "window_id", "n_values", "q1", "q3")
+    return reading_window_stats(_readings(spark, tables), window).select("sensor_id", "window_id", "n_values", "q1", "q3")
 
 
 def window_iqr(spark: SparkSession, tables: str, window: int = N) -> DataFrame:
     """Interquartile range of every full window."""
-    return reading_windows(_readings(spark, tables), window).select("sensor_id", "window_id", "q1", "q3", "iqr")
+    return reading_window_stats(_readings(spark, tables), window).select("sensor_id", "window_id", "q1", "q3", "iqr")
 
 
 def attach_window_stats(spark: SparkSession, tables: str, window: int = N) -> DataFrame:
     """Every reading of a full window with its own window's Q1, Q3 and IQR."""
-    w = reading_windows(_readings(spark, tables), window)
-    flat = flatten_windows(w, keep=["sensor_id", "window_id", "q1", "q3", "iqr"])
+    flat = reading_window_rows(_readings(spark, tables), window)
     return flat.select("seq", "sensor_id", "window_id", "value", "q1", "q3", "iqr")
 
 
 def flatten_windows_job(spark: SparkSession, tables: str, window: int = N) -> DataFrame:
     """Window records unfolded back into one row per reading, with its index."""
-    w = reading_windows(_readings(spark, tables), window)
-    flat = flatten_windows(w, keep=["sensor_id", "window_id"])
+    flat = reading_window_rows(_readings(spark, tables), window)
     return flat.select("seq", "sensor_id", "window_id", F.col("idx").cast("int"), "ts", "value")
 
 
@@ -117,8 +120,7 @@ def score_tukey_far_out(spark: SparkSession, tables: str, window: int = N, k: fl
 
 
 def _both(spark: SparkSession, tables: str, window: int) -> DataFrame:
-    w = reading_windows(_readings(spark, tables), window)
-    flat = flatten_windows(w, keep=["sensor_id", "window_id", "q1", "q3", "iqr"])
+    flat = reading_window_rows(_readings(spark, tables), window)
     return flat.withColumn("score_default", score("default")).withColumn("score_tukey", score("tukey"))
 
 
@@ -169,7 +171,7 @@ def daily_anomaly_share(spark: SparkSession, tables: str, window: int = N) -> Da
 
 def degenerate_windows(spark: SparkSession, tables: str, window: int = N) -> DataFrame:
     """Full windows whose IQR is zero, NaN or infinite."""
-    w = reading_windows(_readings(spark, tables), window)
+    w = reading_window_stats(_readings(spark, tables), window)
     iqr = F.col("iqr")
     kind = (
         F.when(F.isnan(iqr), F.lit("nan"))
@@ -233,7 +235,7 @@ def window_quartile_drift(spark: SparkSession, tables: str, window: int = N) ->
     The previous window is found by an equi-join on (sensor, window_id - 1),
     so no sensor's windows are ever sorted in one task.
     """
-    w = reading_windows(_readings(spark, tables), window).select("sensor_id", "window_id", "q1", "q3")
+    w = reading_window_stats(_readings(spark, tables), window).select("sensor_id", "window_id", "q1", "q3")
     prev = w.select(
         "sensor_id", (F.col("window_id") + 1).alias("window_id"),
         F.col("q1").alias("prev_q1"), F.col("q3").alias("prev_q3"),

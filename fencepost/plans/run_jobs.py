@@ -14,10 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fencepost.operators.scoring import score
+from fencepost.operators.scoring import describe_rows, score
 from fencepost.operators.sequence import assign_windows
-from fencepost.operators.stats import with_window_stats
-from fencepost.operators.windows import collect_windows, flatten_windows
 from fencepost.plans.options import validate_options
 from fencepost.sources.readings import numbered_readings
 from fencepost.sources.tables import read_table
@@ -35,8 +33,9 @@ def sweep_run_configs(spark: SparkSession, tables: str) -> DataFrame:
     fixed in size, so its distinct configurations are collected to build
     the plan.  Numbering does not depend on the window size: it is planned
     once and its exchange reused by every configuration in one query; each
-    window size is cut and its quartiles computed once, and both methods are
-    scored from the same windows.
+    window size is cut and its quartiles computed once (large sizes ranked
+    in pieces, never gathered), and both methods are scored from the same
+    windows.
     """
     runs = validate_options(read_table(spark, tables, "detector_runs")).where(F.col("accepted"))
     configs = sorted({(r["window"], r["method"]) for r in runs.select("window", "method").distinct().collect()})
@@ -44,9 +43,7 @@ def sweep_run_configs(spark: SparkSession, tables: str) -> DataFrame:
     parts = []
     for window in sorted({w for w, _ in configs}):
         methods = sorted({m for w, m in configs if w == window})
-        windows = with_window_stats(collect_windows(assign_windows(numbered, window), ["sensor_id"],
-                                                    ["seq", "value"], window))
-        flat = flatten_windows(windows, keep=["sensor_id", "window_id", "q1", "q3", "iqr"])
+        flat = describe_rows(assign_windows(numbered, window), ["sensor_id"], ["seq", "value"], window)
         for method in methods:
             s = score(method)
             counts = flat.agg(

@@ -37,19 +37,24 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     return spark
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's tables and stream checkpoints.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The shared checkpoint folder, registered for ``DataFrame.checkpoint``.
 
-    It lives under the cluster's shared checkpoint folder
-    (``spark.checkpoint.dir``).  Only when that is unset, as in local runs,
-    a private folder is made and registered as the checkpoint folder.
+    It is the cluster's ``spark.checkpoint.dir``.  Only when that is unset,
+    as in local runs, a private folder is made and registered.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         base = tempfile.mkdtemp(prefix="fencepost-")
         spark.conf.set("spark.checkpoint.dir", base)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
-    base = base.rstrip("/")
+    return base
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's tables and stream checkpoints, under :func:`checkpoint_base`."""
+    base = checkpoint_base(spark).rstrip("/")
     if base.startswith("file:"):
         base = base[len("file:"):]
     path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"

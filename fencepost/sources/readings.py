@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fencepost.operators.scoring import detect_anomalies, scored_windows
+from fencepost.operators.scoring import detect_anomalies, scored_windows, window_rows, window_stats
 from fencepost.operators.sequence import assign_windows, number_series
 
 READING_FIELDS = ("seq", "ts", "value")
@@ -31,6 +31,18 @@ def reading_windows(readings: DataFrame, window: int = 100) -> DataFrame:
     return scored_windows(kept, ["sensor_id"], ["seq"], list(READING_FIELDS), window, dedupe=["seq"])
 
 
+def reading_window_stats(readings: DataFrame, window: int = 100, **kw) -> DataFrame:
+    """``n_values``, ``q1``, ``q3`` and ``iqr`` of every full window per sensor, one row each."""
+    kept = readings.where(F.col("value").isNotNull())
+    return window_stats(kept, ["sensor_id"], ["seq"], window, dedupe=["seq"], **kw)
+
+
+def reading_window_rows(readings: DataFrame, window: int = 100, **kw) -> DataFrame:
+    """Every reading of every full window per sensor, with ``idx`` and the window's statistics."""
+    kept = readings.where(F.col("value").isNotNull())
+    return window_rows(kept, ["sensor_id"], ["seq"], READING_FIELDS, window, dedupe=["seq"], **kw)
+
+
 def score_readings(readings: DataFrame, window: int = 100, method: str = "default", **kw) -> DataFrame:
     """Score the reading log per sensor; one row per reading in a full window."""
     kept = readings.where(F.col("value").isNotNull())
