@@ -13,7 +13,8 @@ Two methods, chosen when the plan is built (no per-row dispatch):
 Scores: 0 below ``lo``, 0.5 from ``lo`` up to but excluding ``hi``, 1 from
 ``hi`` on; -1 when the value or a fence is NaN.  Under ``tukey`` 0.5 means
 normal.  The NaN guard comes first because Spark orders NaN above every
-number, so an unguarded chain would score NaN as 1.
+number, so an unguarded chain would score NaN as 1; a missing (null)
+value is guarded the same way.
 """
 
 from __future__ import annotations
@@ -57,9 +58,12 @@ def _multipliers(method: str, lower: float | None, upper: float | None) -> tuple
 
 
 def band_score(value: Column, lo: Column, hi: Column) -> Column:
-    """0 below lo, 0.5 in [lo, hi), 1 from hi; -1 if any input is NaN."""
+    """0 below lo, 0.5 in [lo, hi), 1 from hi; -1 if any input is NaN or null."""
+    missing = F.lit(False)
+    for c in (value, lo, hi):
+        missing = missing | c.isNull() | F.isnan(c)
     return (
-        F.when(F.isnan(value) | F.isnan(lo) | F.isnan(hi), F.lit(-1.0))
+        F.when(missing, F.lit(-1.0))
         .when(value < lo, F.lit(0.0))
         .when(value < hi, F.lit(0.5))
         .otherwise(F.lit(1.0))

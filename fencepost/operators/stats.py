@@ -12,7 +12,8 @@ This is the default estimator of the statistics library the original
 detector used.  Spark's ``percentile`` and ``percentile_approx`` use other
 definitions and would change scores, so the quartiles are computed from the
 sorted window array with built-in array functions, once per window.
-NaN readings fill a window slot but are left out of the quartiles.
+NaN readings, and readings without a value, fill a window slot but are
+left out of the quartiles.
 
 Windows too large to hold in one record take :func:`ranked_window_stats`,
 which finds the same order statistics by ranking values in pieces.
@@ -30,8 +31,8 @@ from fencepost.session import checkpoint_base
 
 
 def finite_sorted(values: Column) -> Column:
-    """Ascending values with NaN removed (infinities kept)."""
-    return F.array_sort(F.filter(values, lambda x: ~F.isnan(x)))
+    """Ascending values with NaN and nulls removed (infinities kept)."""
+    return F.array_sort(F.filter(values, lambda x: x.isNotNull() & ~F.isnan(x)))
 
 
 def hf6_quantile(sorted_values: Column, p: float) -> Column:
@@ -84,7 +85,7 @@ def ranked_window_stats(
     """``n_values``, ``q1``, ``q3`` and ``iqr`` per window, never holding a window in one task.
 
     ``rows`` holds one row per reading of the windows to describe, with a
-    ``pos_col`` unique within its key.  The non-NaN values are range
+    ``pos_col`` unique within its key.  The non-NaN, non-null values are range
     partitioned on (window, value, pos), so even one huge window of equal
     values is cut into pieces of bounded size, and the pieces are stored
     (cutting the lineage).  Each value's exact rank in its window is then
@@ -94,7 +95,7 @@ def ranked_window_stats(
     """
     wkeys = list(keys) + [window_col]
     checkpoint_base(rows.sparkSession)
-    vals = rows.where(~F.isnan(F.col(value_col))).select(
+    vals = rows.where(F.col(value_col).isNotNull() & ~F.isnan(F.col(value_col))).select(
         *wkeys, F.col(pos_col).alias("_p"), F.col(value_col).alias("_v")
     )
     pieces = vals.repartitionByRange(*wkeys, "_v", "_p").withColumn("_piece", F.spark_partition_id()).checkpoint()

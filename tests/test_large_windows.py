@@ -36,6 +36,8 @@ def test_ranked_edge_windows(spark):
         [-0.0, 0.0, 0.0, -0.0],
         [4.0, 3.0, 2.0, 1.0],           # arrival order is not value order
         [7.0, 1.0, 7.0, 1.0],
+        [None, 1.0, 2.0, 3.0],          # a missing value takes a slot, not a rank
+        [None, None, NAN, None],
     ]
     data = [(k, i, v) for k, w in enumerate(windows) for i, v in enumerate(w)]
     data += [(0, 10, 9.0)]               # an open tail, withheld
@@ -44,6 +46,10 @@ def test_ranked_edge_windows(spark):
     ranked = window_stats(df, ["k"], ["seq"], 4, ranked=True)
     assert _rows(gathered) == _rows(ranked)
     assert ranked.count() == len(windows)
+    for path in (False, True):
+        scored = detect_anomalies(df, "k", "seq", ["seq", "value"], 4, "tukey", ranked=path)
+        assert {r.anomaly_score for r in scored.where(F.col("value").isNull()).collect()} == {-1.0}
+        assert scored.where((F.col("k") == 8) & (F.col("seq") == 3)).first().anomaly_score == 0.5
 
 
 def test_large_windows_take_the_ranked_path(spark):
