@@ -32,19 +32,28 @@ LINES_PER_BUCKET = 1 << 12
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every export file under ``path`` as ``(file_name, line_no, line)``.
 
-    The text source splits large files; line order is recovered from the
-    file path, the split's start offset and the row's id inside the split
-    (ids grow within a partition), and numbered per file with the same
-    skew-safe two-phase numbering as readings, so a huge file is not
-    numbered in one task.  Blank lines are kept.  A file that cannot be
-    read fails the job.
+    The text source splits large files; line order is recovered by
+    :func:`number_export_lines`.  Blank lines are kept.  A file that cannot
+    be read fails the job.
     """
     raw = spark.read.format("text").load(path).select(
-        F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("line"),
     )
+    return number_export_lines(raw)
+
+
+def number_export_lines(raw: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line)`` from text-source rows ``(file_name, _start, line)``.
+
+    ``raw`` must come straight from a file scan: the row's id inside its
+    split is taken here and grows with line order within a partition.  Line
+    order is the split's start offset, then that id, numbered per file with
+    the same skew-safe two-phase numbering as readings (one bucket per
+    split), so a huge file is never numbered in one task.
+    """
+    raw = raw.withColumn("_row", F.monotonically_increasing_id())
     numbered = number_series(
         raw, ["file_name"], ["_start", "_row"], bucket_col="_start", pos_col="_pos", bucket_width=1
     )
