@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from fencepost.functions.numbers import java_double_text
 from fencepost.functions.timestamps import epoch_millis as epoch_millis_col
 from fencepost.operators import points as P
-from fencepost.operators.scoring import score
-from fencepost.operators.sequence import DEFAULT_BUCKET_WIDTH, number_series
+from fencepost.operators.scoring import describe_rows, score
+from fencepost.operators.sequence import DEFAULT_BUCKET_WIDTH, assign_windows, number_series
 from fencepost.operators.windows import pending_tails as tails
 from fencepost.plans.sinks import write_line_protocol
 from fencepost.session import work_dir
@@ -452,3 +452,37 @@ def device_clock_faults(
         (F.min("_offset") / F.lit(1e6)).alias("min_offset_seconds"),
         (F.max("_offset") / F.lit(1e6)).alias("max_offset_seconds"),
     )
+
+
+WINDOW_GRID = (25, 50, 100, 200, 400)
+
+
+def window_size_scores(spark: SparkSession, tables: str, windows: tuple[int, ...] = WINDOW_GRID) -> DataFrame:
+    """Per sensor, score counts under each window size of a grid and each method, to choose N per sensor.
+
+    Small windows react to short bursts and withhold short tails; large
+    windows smooth the quartiles but leave short series unscored.  Sensors
+    without a full window at a size have no row for it.  The numbering does
+    not depend on the size: it is planned once and its exchange reused by
+    every size; each size is cut and described once, and both methods are
+    counted in one aggregation.
+    """
+    numbered = numbered_readings(_readings(spark, tables))
+    parts = []
+    for window in sorted(set(windows)):
+        flat = describe_rows(assign_windows(numbered, window), ["sensor_id"], ["seq", "value"], window)
+        aggs = [F.count(F.lit(1)).alias("n_scored")]
+        for method in ("default", "tukey"):
+            s = score(method)
+            for name, v in (("low", 0.0), ("normal", 0.5), ("high", 1.0), ("unscorable", -1.0)):
+                aggs.append(F.count_if(s == v).alias(f"{method}_{name}"))
+        per = flat.groupBy("sensor_id").agg(*aggs)
+        by_method = F.explode(F.array(*[
+            F.struct(F.lit(m).alias("method"), *[F.col(f"{m}_{n}").alias(f"n_{n}") for n in ("low", "normal", "high", "unscorable")])
+            for m in ("default", "tukey")
+        ]))
+        parts.append(per.select("sensor_id", F.lit(window).alias("window"), "n_scored", by_method.alias("m")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("sensor_id", "window", "m.method", "n_scored", "m.n_low", "m.n_normal", "m.n_high", "m.n_unscorable")

@@ -8,19 +8,20 @@ Run them with the DuckDB session time zone set to UTC.
 """
 
 # Distinct readings with a value, numbered per sensor by seq, cut into
-# windows of 100; ``fw`` keeps full windows, ``st`` adds the window's
+# windows of ``window``; ``fw`` keeps full windows, ``st`` adds the window's
 # quartiles (Hyndman-Fan definition 6 on the non-NaN values).
-_WINDOWS = """
+def _reading_windows(window: int) -> str:
+    return f"""
 WITH r AS (
   SELECT * FROM readings WHERE value IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1
 ), n AS (
   SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY seq) - 1 AS pos FROM r
 ), w AS (
-  SELECT *, pos // 100 AS window_id FROM n
+  SELECT *, pos // {window} AS window_id FROM n
 ), fw AS (
   SELECT w.* FROM w JOIN (
-    SELECT sensor_id, window_id FROM w GROUP BY sensor_id, window_id HAVING count(*) = 100
+    SELECT sensor_id, window_id FROM w GROUP BY sensor_id, window_id HAVING count(*) = {window}
   ) USING (sensor_id, window_id)
 ), srt AS (
   SELECT sensor_id, window_id,
@@ -44,6 +45,9 @@ WITH r AS (
 """
 
 
+_WINDOWS = _reading_windows(100)
+
+
 def _band(lo: str, hi: str) -> str:
     return (f"CASE WHEN isnan(value) OR isnan({lo}) OR isnan({hi}) THEN -1.0 "
             f"WHEN value < {lo} THEN 0.0 WHEN value < {hi} THEN 0.5 ELSE 1.0 END")
@@ -194,3 +198,18 @@ f AS (SELECT *, CASE WHEN off > 60 * 1000000::BIGINT THEN 'ahead'
 SELECT sensor_id, fault, count(*) AS n_readings, min(seq) AS first_seq, max(seq) AS last_seq,
        min(off) / 1e6 AS min_offset_seconds, max(off) / 1e6 AS max_offset_seconds
 FROM f WHERE fault IS NOT NULL GROUP BY sensor_id, fault"""
+
+
+def _window_size_scores(window: int) -> str:
+    counts = ", ".join(
+        f"count(*) FILTER (WHERE sc = {v}) AS n_{n}" for n, v in (("low", 0.0), ("normal", 0.5), ("high", 1.0), ("unscorable", -1.0))
+    )
+    parts = [
+        f"SELECT sensor_id, {window} AS window, '{m}' AS method, count(*) AS n_scored, {counts} "
+        f"FROM (SELECT sensor_id, {sc} AS sc FROM fs) GROUP BY sensor_id"
+        for m, sc in (("default", DEFAULT_SCORE), ("tukey", TUKEY_SCORE))
+    ]
+    return f"SELECT * FROM ({_reading_windows(window)} {' UNION ALL '.join(parts)})"
+
+
+WINDOW_SIZE_SCORES_SQL = " UNION ALL ".join(_window_size_scores(w) for w in (25, 50, 100, 200, 400))

@@ -40,6 +40,7 @@ CASES = {
     "series_inventory": (R.series_inventory, S.SERIES_INVENTORY_SQL),
     "stuck_sensor_runs": (R.stuck_sensor_runs, S.STUCK_SENSOR_RUNS_SQL),
     "device_clock_faults": (R.device_clock_faults, S.DEVICE_CLOCK_FAULTS_SQL),
+    "window_size_scores": (R.window_size_scores, S.WINDOW_SIZE_SCORES_SQL),
     "detect_anomalies_events": (E.detect_anomalies_events, S.DETECT_ANOMALIES_EVENTS_SQL),
     "detect_anomalies_events_default": (E.detect_anomalies_events_default, S.DETECT_ANOMALIES_EVENTS_DEFAULT_SQL),
     "score_tukey_events_n7": (E.score_tukey_events_n7, S.SCORE_TUKEY_EVENTS_N7_SQL),
