@@ -185,11 +185,15 @@ DETECT_ANOMALIES_EVENTS_DEFAULT_SQL = _events("event_type", 100, "default", "eve
 SCORE_TUKEY_EVENTS_N7_SQL = _events("event_type", 7, "tukey", "event_id, event_type, window_id, value")
 USER_WINDOWS_EVENTS_N7_SQL = _events("user_id", 7, "default", "event_id, user_id, window_id, value")
 
-STUCK_SENSOR_RUNS_SQL = _WINDOWS + """
+def stuck_sensor_runs_sql(min_length: int = 100) -> str:
+    return _WINDOWS + f"""
 , g AS (SELECT *, pos - row_number() OVER (PARTITION BY sensor_id, value ORDER BY pos) AS island FROM n)
 SELECT sensor_id, value, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS n,
        arg_min(ts, pos) AS first_ts, arg_max(ts, pos) AS last_ts
-FROM g GROUP BY sensor_id, value, island HAVING count(*) >= 100"""
+FROM g GROUP BY sensor_id, value, island HAVING count(*) >= {min_length}"""
+
+
+STUCK_SENSOR_RUNS_SQL = stuck_sensor_runs_sql(100)
 DEVICE_CLOCK_FAULTS_SQL = """
 WITH r AS (SELECT DISTINCT seq, sensor_id, ts, received_at FROM readings),
 o AS (SELECT *, epoch_us(ts) - epoch_us(received_at) AS off FROM r),

@@ -63,3 +63,9 @@ def con(sf001):
 def test_matches_reference_sql(spark, sf001, con, name):
     job, sql = CASES[name]
     assert_same(job(spark, sf001), con, sql)
+
+
+def test_short_stuck_runs_match_reference_sql(spark, sf001, con):
+    job = R.stuck_sensor_runs(spark, sf001, min_length=5)
+    assert job.count() > 0
+    assert_same(job, con, S.stuck_sensor_runs_sql(5))
