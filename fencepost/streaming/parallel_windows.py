@@ -26,8 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fencepost.functions.timestamps import epoch_millis
+from fencepost.operators import points as P
+from fencepost.operators.scoring import check_method, describe_rows, score
 from fencepost.operators.sequence import check_window, number_series
 from fencepost.operators.windows import collect_windows
+from fencepost.plans.sinks import write_line_protocol
 from fencepost.sources.tables import READINGS_SCHEMA
 from fencepost.streaming.jobs import _batch_path, _start, read_parquet_stream
 
@@ -115,3 +119,40 @@ def start_parallel_reading_windows(
 
     q = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(q, trigger_once)
+
+
+def start_parallel_reading_points(
+    spark: SparkSession, source: str, dest: str, checkpoint: str, window: int = 100, method: str = "default", *,
+    max_files_per_trigger: int = 1, trigger_once: bool = True,
+) -> StreamingQuery:
+    """Score streamed readings as windows fill, numbering in parallel; write points and line protocol.
+
+    ``dest/points/batch_id=K`` holds the written points of micro-batch K and
+    ``dest/lines/batch_id=K`` their gzip line protocol; the window state is
+    kept under ``dest/_state``.  Every output of a replayed batch is
+    overwritten with the same data.
+    """
+    check_window(window)
+    check_method(method)
+    stream = read_parquet_stream(spark, source, READINGS_SCHEMA, max_files_per_trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        sensors, pending = _previous_state(s, dest, batch_id)
+        numbered, next_sensors, next_pending = window_batch(batch, sensors, pending, window)
+        numbered = numbered.persist()
+        try:
+            full = numbered.where(F.col("_done")).drop("_done", "_m", "_base")
+            scored = describe_rows(full, ["sensor_id"], ["seq", "ts", "value"], window)
+            scored = scored.withColumn("anomaly_score", score(method))
+            pts = P.to_points(scored, "sensor_id", epoch_millis(F.col("ts")), keep=("seq", "sensor_id", "window_id"))
+            path = _batch_path(f"{dest}/points", batch_id)
+            pts.write.mode("overwrite").parquet(path)
+            write_line_protocol(s.read.parquet(path), _batch_path(f"{dest}/lines", batch_id))
+            next_pending.write.mode("overwrite").parquet(f"{state_path(dest, batch_id)}/pending")
+            next_sensors.write.mode("overwrite").parquet(f"{state_path(dest, batch_id)}/sensors")
+        finally:
+            numbered.unpersist()
+
+    q = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _start(q, trigger_once)
