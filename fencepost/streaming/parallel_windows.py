@@ -1,20 +1,20 @@
-"""Count windows of the reading log on a stream, numbered in parallel.
+"""Count windows on a stream, numbered in parallel within each micro-batch.
 
 The state function of :mod:`fencepost.streaming.count_windows` handles a
-sensor's part of a micro-batch in one call, so a sensor that carries a large
-share of the log runs on one core.  For the reading log, whose order is the
-unique ``seq``, the same per-sensor state fits in two small tables versioned
-by batch id beside the output:
+key's part of a micro-batch in one call, so a sensor (or event type) that
+carries a large share of the stream runs on one core.  Here the same
+per-key state lives in two small tables versioned by batch id beside the
+output:
 
 * ``_state/batch_id=K/sensors`` – per sensor, the next window id and the
-  last seq taken;
+  arrival key of the last reading taken;
 * ``_state/batch_id=K/pending`` – each sensor's open tail, at most N - 1
   readings.
 
-Each micro-batch drops readings without a value, repeated seqs and seqs at
-or before the sensor's last taken one (a second delivery), puts the pending
-tail in front, numbers every sensor's readings with the two-phase numbering
-(a hot sensor spreads over buckets), emits every full block of N as a window
+Each micro-batch drops readings without a value, repeated readings and
+those at or before the key's last taken arrival key (a second delivery),
+puts the pending tail in front, numbers every key's readings with the
+two-phase numbering (a hot key spreads over buckets), emits every full block of N as a window
 record and keeps the rest as the new tail.  Batch K reads version K - 1 and
 overwrites its own output and version K, so a replayed batch writes the
 same data again and nothing twice.
@@ -22,6 +22,8 @@ same data again and nothing twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,10 +35,22 @@ from fencepost.operators.sequence import check_window, number_series
 from fencepost.operators.windows import collect_windows
 from fencepost.plans.sinks import write_line_protocol
 from fencepost.sources.tables import READINGS_SCHEMA
-from fencepost.streaming.jobs import _batch_path, _start, read_parquet_stream
+from fencepost.streaming.jobs import EVENT_ORDER, _batch_path, _start, read_parquet_stream
+
+
+def state_templates(
+    frame: DataFrame, key: str = "sensor_id", order: Sequence[str] = ("seq",), payload: Sequence[str] = ("seq", "ts", "value")
+) -> tuple[DataFrame, DataFrame]:
+    """Empty (sensors, pending) state frames with the schemas that ``frame``'s columns give."""
+    payload = _payload(order, payload)
+    sensors = frame.select(
+        F.col(key), F.lit(0).cast("bigint").alias("next_window_id"), F.struct(*order).alias("last_key")
+    ).limit(0)
+    return sensors, frame.select(key, *payload).limit(0)
 
-SENSORS_SCHEMA = "sensor_id bigint, next_window_id bigint, last_seq bigint"
-PENDING_SCHEMA = "sensor_id bigint, seq bigint, ts timestamp, value double"
+
+def _payload(order: Sequence[str], payload: Sequence[str], value: str = "value") -> list[str]:
+    return list(dict.fromkeys(list(order) + list(payload) + [value]))
 
 
 def state_path(dest: str, batch_id: int) -> str:
@@ -45,32 +59,49 @@ def state_path(dest: str, batch_id: int) -> str:
 
 
 def window_batch(
-    batch: DataFrame, sensors: DataFrame, pending: DataFrame, window: int
+    batch: DataFrame,
+    sensors: DataFrame,
+    pending: DataFrame,
+    window: int,
+    *,
+    key: str = "sensor_id",
+    order: Sequence[str] = ("seq",),
+    payload: Sequence[str] = ("seq", "ts", "value"),
+    value: str = "value",
+    dedupe: Sequence[str] | None = ("seq",),
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """One micro-batch: (numbered rows, next sensors state, next pending) – see the module notes.
 
-    The numbered rows carry ``pos`` within the sensor's tail plus batch,
-    ``window_id`` and ``_done`` (part of a full window).
+    ``order`` columns give arrival (nulls first), unique per reading after
+    de-duplication on ``dedupe`` (all payload columns when ``None``); the
+    arrival key is their struct.  The numbered rows carry ``pos`` within the
+    key's tail plus batch, ``window_id`` and ``_done`` (part of a full window).
     """
     check_window(window)
-    new = batch.where(F.col("value").isNotNull()).select("sensor_id", "seq", "ts", "value").dropDuplicates(["seq"])
-    fresh = new.join(sensors.select("sensor_id", "last_seq"), "sensor_id", "left")
-    fresh = fresh.where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))).drop("last_seq")
-    rows = pending.select("sensor_id", "seq", "ts", "value").unionByName(fresh)
-    counts = rows.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("_m"), F.max("seq").alias("_top"))
-    info = sensors.join(counts, "sensor_id", "full").select(
-        "sensor_id",
+    order = list(order)
+    payload = _payload(order, payload, value)
+    arrival = F.struct(*order)
+    new = batch.where(F.col(value).isNotNull()).select(key, *payload)
+    new = new.dropDuplicates(list(dedupe)) if dedupe else new.dropDuplicates()
+    fresh = new.join(sensors.select(key, "last_key"), key, "left")
+    fresh = fresh.where(F.col("last_key").isNull() | (arrival > F.col("last_key"))).drop("last_key")
+    rows = pending.select(key, *payload).unionByName(fresh)
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_m"), F.max(arrival).alias("_top"))
+    info = sensors.join(counts, key, "full").select(
+        key,
         F.coalesce("_m", F.lit(0)).cast("bigint").alias("_m"),
         F.coalesce("next_window_id", F.lit(0)).cast("bigint").alias("_base"),
-        F.greatest("last_seq", "_top").alias("last_seq"),
+        F.greatest("last_key", "_top").alias("last_key"),
     )
     filled = F.floor(F.col("_m") / F.lit(window)).cast("bigint")
-    numbered = number_series(rows, ["sensor_id"], ["seq"]).join(info.select("sensor_id", "_m", "_base"), "sensor_id")
+    sort = [F.col(c).asc_nulls_first() for c in order]
+    numbered = number_series(rows, [key], sort, bucket_col=F.col(order[0]))
+    numbered = numbered.join(info.select(key, "_m", "_base"), key)
     numbered = numbered.withColumn("_done", F.col("pos") < filled * F.lit(window)).withColumn(
         "window_id", F.col("_base") + F.floor(F.col("pos") / F.lit(window)).cast("bigint")
     )
-    next_sensors = info.select("sensor_id", (F.col("_base") + filled).alias("next_window_id"), "last_seq")
-    next_pending = numbered.where(~F.col("_done")).select("sensor_id", "seq", "ts", "value")
+    next_sensors = info.select(key, (F.col("_base") + filled).alias("next_window_id"), "last_key")
+    next_pending = numbered.where(~F.col("_done")).select(key, *payload)
     return numbered, next_sensors, next_pending
 
 
@@ -85,12 +116,14 @@ def window_records(numbered: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _previous_state(spark: SparkSession, dest: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+def _previous_state(batch: DataFrame, dest: str, batch_id: int, **cols) -> tuple[DataFrame, DataFrame]:
+    sensors, pending = state_templates(batch, **cols)
     if batch_id == 0:
-        return spark.createDataFrame([], SENSORS_SCHEMA), spark.createDataFrame([], PENDING_SCHEMA)
+        return sensors, pending
     prev = state_path(dest, batch_id - 1)
-    return (spark.read.schema(SENSORS_SCHEMA).parquet(f"{prev}/sensors"),
-            spark.read.schema(PENDING_SCHEMA).parquet(f"{prev}/pending"))
+    read = batch.sparkSession.read
+    return (read.schema(sensors.schema).parquet(f"{prev}/sensors"),
+            read.schema(pending.schema).parquet(f"{prev}/pending"))
 
 
 def start_parallel_reading_windows(
@@ -106,7 +139,7 @@ def start_parallel_reading_windows(
     stream = read_parquet_stream(spark, source, READINGS_SCHEMA, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sensors, pending = _previous_state(batch.sparkSession, dest, batch_id)
+        sensors, pending = _previous_state(batch, dest, batch_id)
         numbered, next_sensors, next_pending = window_batch(batch, sensors, pending, window)
         # Three outputs come from the same numbered rows: number them once.
         numbered = numbered.persist()
@@ -138,7 +171,7 @@ def start_parallel_reading_points(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        sensors, pending = _previous_state(s, dest, batch_id)
+        sensors, pending = _previous_state(batch, dest, batch_id)
         numbered, next_sensors, next_pending = window_batch(batch, sensors, pending, window)
         numbered = numbered.persist()
         try:
@@ -156,3 +189,37 @@ def start_parallel_reading_points(
 
     q = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(q, trigger_once)
+
+
+def start_parallel_event_scores(
+    spark: SparkSession, source: str, target: str, checkpoint: str, schema: str, *, key: str = "event_type",
+    window: int = 100, method: str = "tukey", run: int = 1, max_files_per_trigger: int = 1,
+    trigger_once: bool = True,
+) -> StreamingQuery:
+    """Score a stream of events per ``key`` as windows fill, numbering in parallel.
+
+    Events arrive in the order of :data:`EVENT_ORDER` (nulls first); rows
+    equal in every column count once.  Scored rows of micro-batch K go to
+    ``target/batch_id=K``, tagged with the ``run`` that emitted them.
+    """
+    check_window(window)
+    check_method(method)
+    stream = read_parquet_stream(spark, source, schema, max_files_per_trigger).where(F.col(key).isNotNull())
+    cols = {"key": key, "order": EVENT_ORDER, "payload": EVENT_ORDER}
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sensors, pending = _previous_state(batch, target, batch_id, **cols)
+        numbered, next_sensors, next_pending = window_batch(batch, sensors, pending, window, dedupe=None, **cols)
+        numbered = numbered.persist()
+        try:
+            full = numbered.where(F.col("_done")).drop("_done", "_m", "_base")
+            scored = describe_rows(full, [key], EVENT_ORDER, window).withColumn("anomaly_score", score(method))
+            scored = scored.drop("q1", "q3", "iqr", "pos").withColumn("run", F.lit(run))
+            scored.write.mode("overwrite").parquet(_batch_path(target, batch_id))
+            next_pending.write.mode("overwrite").parquet(f"{state_path(target, batch_id)}/pending")
+            next_sensors.write.mode("overwrite").parquet(f"{state_path(target, batch_id)}/sensors")
+        finally:
+            numbered.unpersist()
+
+    q = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _start(q, trigger_once)
