@@ -1,0 +1,58 @@
+"""Streams on the per-key state function equal their batch jobs across restarts."""
+
+import os
+
+from pyspark.sql import functions as F
+
+from fencepost.plans import readings_jobs
+from fencepost.sources.readings import score_events
+from fencepost.sources.tables import EVENTS_SCHEMA, read_table
+from fencepost.streaming import jobs as J
+
+
+def _land_in_runs(df, col, cuts, base, start):
+    """Land ``df`` in slices of ``col``; run ``start(source, checkpoint)`` to the end after each one."""
+    source, ckpt = os.path.join(base, "source"), os.path.join(base, "checkpoint")
+    os.makedirs(source)
+    bounds = [None] + cuts + [None]
+    for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col(col) >= lo)
+        if hi is not None:
+            cond = cond & (F.col(col) < hi)
+        staged = os.path.join(base, f"staged-{i}")
+        df.where(cond).repartition(1).write.parquet(staged)
+        for f in sorted(os.listdir(staged)):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(staged, f), os.path.join(source, f"{i}-{f}"))
+        J.run_to_end(start(source, ckpt))
+
+
+def _same(a, b):
+    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.select(*a.columns).collect()))
+
+
+def test_reading_windows_and_points(spark, sf0001, tmp_path):
+    readings = read_table(spark, sf0001, "readings")
+    cuts = [int(q) for q in readings.approxQuantile("seq", [0.4, 0.7], 0.0)]
+    windows = str(tmp_path / "windows")
+    _land_in_runs(readings, "seq", cuts, str(tmp_path / "w"),
+                  lambda src, ck: J.start_reading_windows(spark, src, windows, ck, 100))
+    _same(spark.read.parquet(windows), readings_jobs.collect_windows(spark, sf0001))
+
+    points = str(tmp_path / "points")
+    _land_in_runs(readings, "seq", cuts, str(tmp_path / "p"),
+                  lambda src, ck: J.start_reading_points(spark, src, points, ck, 100, "tukey"))
+    got = J.read_stream_points(spark, points).drop("batch_id")
+    _same(got.select("seq", "score_tag", "time_ms"), readings_jobs.to_points(spark, sf0001))
+
+
+def test_event_scores_with_null_fields(spark, data_dir, tmp_path):
+    odd = os.path.join(data_dir, "odd")
+    events = read_table(spark, odd, "events")
+    target = str(tmp_path / "scores")
+    _land_in_runs(events, "event_id", [3000, 7000], str(tmp_path / "e"),
+                  lambda src, ck: J.start_event_scores(spark, src, target, ck, EVENTS_SCHEMA))
+    got = spark.read.parquet(target).select("event_id", "event_type", "window_id", "value", "anomaly_score")
+    _same(got, score_events(events, "event_type", 100, "tukey"))
