@@ -81,12 +81,16 @@ def window_batch(
     order = list(order)
     payload = _payload(order, payload, value)
     arrival = F.struct(*order)
+    ident = list(dict.fromkeys(list(dedupe or payload) + order))
     new = batch.where(F.col(value).isNotNull()).select(key, *payload)
-    new = new.dropDuplicates(list(dedupe)) if dedupe else new.dropDuplicates()
     fresh = new.join(sensors.select(key, "last_key"), key, "left")
     fresh = fresh.where(F.col("last_key").isNull() | (arrival > F.col("last_key"))).drop("last_key")
+    # Copies are dropped inside the numbering's own exchange; the counts
+    # need only the identifying columns.
     rows = pending.select(key, *payload).unionByName(fresh)
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_m"), F.max(arrival).alias("_top"))
+    counts = rows.select(key, *ident).distinct().groupBy(key).agg(
+        F.count(F.lit(1)).alias("_m"), F.max(arrival).alias("_top")
+    )
     info = sensors.join(counts, key, "full").select(
         key,
         F.coalesce("_m", F.lit(0)).cast("bigint").alias("_m"),
@@ -95,7 +99,7 @@ def window_batch(
     )
     filled = F.floor(F.col("_m") / F.lit(window)).cast("bigint")
     sort = [F.col(c).asc_nulls_first() for c in order]
-    numbered = number_series(rows, [key], sort, bucket_col=F.col(order[0]))
+    numbered = number_series(rows, [key], sort, bucket_col=F.col(order[0]), dedupe=ident)
     numbered = numbered.join(info.select(key, "_m", "_base"), key)
     numbered = numbered.withColumn("_done", F.col("pos") < filled * F.lit(window)).withColumn(
         "window_id", F.col("_base") + F.floor(F.col("pos") / F.lit(window)).cast("bigint")
