@@ -1,6 +1,5 @@
 """The CSV ingest jobs against a plain Python reading of the same lines."""
 
-import calendar
 import csv
 import datetime as dt
 import math
