@@ -1,4 +1,6 @@
-"""Each job against its reference SQL over the sf0.01 tables."""
+"""Each job against its reference SQL over the sf0.01 tables and the odd rows."""
+
+import os
 
 import pytest
 
@@ -69,3 +71,14 @@ def test_short_stuck_runs_match_reference_sql(spark, sf001, con):
     job = R.stuck_sensor_runs(spark, sf001, min_length=5)
     assert job.count() > 0
     assert_same(job, con, S.stuck_sensor_runs_sql(5))
+
+
+@pytest.fixture(scope="module")
+def odd(data_dir):
+    return os.path.join(data_dir, "odd")
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+    job, sql = CASES[name]
+    assert_same(job(spark, odd), duck(odd), sql)
