@@ -3,12 +3,12 @@
 The state function of :mod:`fencepost.streaming.count_windows` handles a
 key's part of a micro-batch in one call, so a sensor (or event type) that
 carries a large share of the stream runs on one core.  Here the same
-per-key state lives in two small tables versioned by batch id beside the
-output:
+per-key state lives in two small tables versioned by batch id inside the
+stream's checkpoint folder, with the window size it was started with:
 
-* ``_state/batch_id=K/sensors`` – per sensor, the next window id and the
+* ``window_state/batch_id=K/sensors`` – per sensor, the next window id and the
   arrival key of the last reading taken;
-* ``_state/batch_id=K/pending`` – each sensor's open tail, at most N - 1
+* ``window_state/batch_id=K/pending`` – each sensor's open tail, at most N - 1
   readings.
 
 Each micro-batch drops readings without a value, repeated readings and
@@ -17,13 +17,15 @@ puts the pending tail in front, numbers every key's readings with the
 two-phase numbering (a hot key spreads over buckets), emits every full block of N as a window
 record and keeps the rest as the new tail.  Batch K reads version K - 1 and
 overwrites its own output and version K, so a replayed batch writes the
-same data again and nothing twice.
+same data again and nothing twice.  Resuming with another window size is
+refused.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,9 +55,21 @@ def _payload(order: Sequence[str], payload: Sequence[str], value: str = "value")
     return list(dict.fromkeys(list(order) + list(payload) + [value]))
 
 
-def state_path(dest: str, batch_id: int) -> str:
-    """Folder of the state version written by micro-batch ``batch_id``."""
-    return f"{dest.rstrip('/')}/_state/batch_id={batch_id}"
+def state_path(checkpoint: str, batch_id: int) -> str:
+    """Folder of the state version written by micro-batch ``batch_id``, inside the checkpoint."""
+    return f"{checkpoint.rstrip('/')}/window_state/batch_id={batch_id}"
+
+
+def _check_window_size(spark: SparkSession, checkpoint: str, window: int) -> None:
+    """Record the window size in the checkpoint on first use; refuse to resume with another."""
+    marker = f"{checkpoint.rstrip('/')}/window_state/size"
+    try:
+        held = spark.read.parquet(marker).first()["window"]
+    except AnalysisException:
+        spark.range(1).select(F.lit(window).cast("bigint").alias("window")).write.mode("overwrite").parquet(marker)
+        return
+    if held != window:
+        raise ValueError(f"window size mismatch: checkpoint holds windows of {held}, not {window}")
 
 
 def window_batch(
@@ -120,11 +134,14 @@ def window_records(numbered: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _previous_state(batch: DataFrame, dest: str, batch_id: int, **cols) -> tuple[DataFrame, DataFrame]:
+def _previous_state(
+    batch: DataFrame, checkpoint: str, batch_id: int, window: int, **cols
+) -> tuple[DataFrame, DataFrame]:
+    _check_window_size(batch.sparkSession, checkpoint, window)
     sensors, pending = state_templates(batch, **cols)
     if batch_id == 0:
         return sensors, pending
-    prev = state_path(dest, batch_id - 1)
+    prev = state_path(checkpoint, batch_id - 1)
     read = batch.sparkSession.read
     return (read.schema(sensors.schema).parquet(f"{prev}/sensors"),
             read.schema(pending.schema).parquet(f"{prev}/pending"))
@@ -137,20 +154,20 @@ def start_parallel_reading_windows(
     """Emit each sensor's window records as its readings arrive, numbering in parallel.
 
     Window records go to ``dest/batch_id=K``; read them with
-    ``spark.read.parquet(dest)`` (the ``_state`` folder is hidden from it).
+    ``spark.read.parquet(dest)``.
     """
     check_window(window)
     stream = read_parquet_stream(spark, source, READINGS_SCHEMA, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sensors, pending = _previous_state(batch, dest, batch_id)
+        sensors, pending = _previous_state(batch, checkpoint, batch_id, window)
         numbered, next_sensors, next_pending = window_batch(batch, sensors, pending, window)
         # Three outputs come from the same numbered rows: number them once.
         numbered = numbered.persist()
         try:
             window_records(numbered, window).write.mode("overwrite").parquet(_batch_path(dest, batch_id))
-            next_pending.write.mode("overwrite").parquet(f"{state_path(dest, batch_id)}/pending")
-            next_sensors.write.mode("overwrite").parquet(f"{state_path(dest, batch_id)}/sensors")
+            next_pending.write.mode("overwrite").parquet(f"{state_path(checkpoint, batch_id)}/pending")
+            next_sensors.write.mode("overwrite").parquet(f"{state_path(checkpoint, batch_id)}/sensors")
         finally:
             numbered.unpersist()
 
@@ -165,8 +182,7 @@ def start_parallel_reading_points(
     """Score streamed readings as windows fill, numbering in parallel; write points and line protocol.
 
     ``dest/points/batch_id=K`` holds the written points of micro-batch K and
-    ``dest/lines/batch_id=K`` their gzip line protocol; the window state is
-    kept under ``dest/_state``.  Every output of a replayed batch is
+    ``dest/lines/batch_id=K`` their gzip line protocol.  Every output of a replayed batch is
     overwritten with the same data.
     """
     check_window(window)
@@ -175,7 +191,7 @@ def start_parallel_reading_points(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        sensors, pending = _previous_state(batch, dest, batch_id)
+        sensors, pending = _previous_state(batch, checkpoint, batch_id, window)
         numbered, next_sensors, next_pending = window_batch(batch, sensors, pending, window)
         numbered = numbered.persist()
         try:
@@ -186,8 +202,8 @@ def start_parallel_reading_points(
             path = _batch_path(f"{dest}/points", batch_id)
             pts.write.mode("overwrite").parquet(path)
             write_line_protocol(s.read.parquet(path), _batch_path(f"{dest}/lines", batch_id))
-            next_pending.write.mode("overwrite").parquet(f"{state_path(dest, batch_id)}/pending")
-            next_sensors.write.mode("overwrite").parquet(f"{state_path(dest, batch_id)}/sensors")
+            next_pending.write.mode("overwrite").parquet(f"{state_path(checkpoint, batch_id)}/pending")
+            next_sensors.write.mode("overwrite").parquet(f"{state_path(checkpoint, batch_id)}/sensors")
         finally:
             numbered.unpersist()
 
@@ -212,7 +228,7 @@ def start_parallel_event_scores(
     cols = {"key": key, "order": EVENT_ORDER, "payload": EVENT_ORDER}
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sensors, pending = _previous_state(batch, target, batch_id, **cols)
+        sensors, pending = _previous_state(batch, checkpoint, batch_id, window, **cols)
         numbered, next_sensors, next_pending = window_batch(batch, sensors, pending, window, dedupe=None, **cols)
         numbered = numbered.persist()
         try:
@@ -220,8 +236,8 @@ def start_parallel_event_scores(
             scored = describe_rows(full, [key], EVENT_ORDER, window).withColumn("anomaly_score", score(method))
             scored = scored.drop("q1", "q3", "iqr", "pos").withColumn("run", F.lit(run))
             scored.write.mode("overwrite").parquet(_batch_path(target, batch_id))
-            next_pending.write.mode("overwrite").parquet(f"{state_path(target, batch_id)}/pending")
-            next_sensors.write.mode("overwrite").parquet(f"{state_path(target, batch_id)}/sensors")
+            next_pending.write.mode("overwrite").parquet(f"{state_path(checkpoint, batch_id)}/pending")
+            next_sensors.write.mode("overwrite").parquet(f"{state_path(checkpoint, batch_id)}/sensors")
         finally:
             numbered.unpersist()
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from fencepost.plans.readings_jobs import collect_windows
@@ -57,3 +58,19 @@ def test_batches_in_seq_order_equal_the_batch_job(spark, sf001):
         pending = spark.createDataFrame(nxt_pending.collect(), nxt_pending.schema)
     expected = [(r.sensor_id, r.window_id, list(r.seqs)) for r in collect_windows(spark, sf001).collect()]
     assert sorted(got) == sorted(expected)
+
+
+def test_resuming_with_another_window_size_is_refused(spark, tmp_path):
+    from fencepost.streaming.jobs import run_to_end
+    from fencepost.streaming.parallel_windows import start_parallel_reading_windows
+
+    source, dest, ckpt = (str(tmp_path / n) for n in ("source", "windows", "checkpoint"))
+    # Each landing is one file, so the stream receives seqs in ascending order.
+    _readings(spark, [(1, 7, 1.0), (2, 7, 2.0), (3, 7, 3.0)]).coalesce(1).write.mode("append").parquet(source)
+    run_to_end(start_parallel_reading_windows(spark, source, dest, ckpt, 2))
+    assert [list(r.seqs) for r in spark.read.parquet(dest).collect()] == [[1, 2]]
+    _readings(spark, [(4, 7, 4.0)]).coalesce(1).write.mode("append").parquet(source)
+    with pytest.raises(Exception, match="window size mismatch"):
+        run_to_end(start_parallel_reading_windows(spark, source, dest, ckpt, 3))
+    run_to_end(start_parallel_reading_windows(spark, source, dest, ckpt, 2))
+    assert sorted(list(r.seqs) for r in spark.read.parquet(dest).collect()) == [[1, 2], [3, 4]]
