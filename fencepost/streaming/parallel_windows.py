@@ -135,9 +135,13 @@ def window_records(numbered: DataFrame, window: int) -> DataFrame:
 
 
 def _previous_state(
-    batch: DataFrame, checkpoint: str, batch_id: int, window: int, **cols
+    batch: DataFrame, checkpoint: str, batch_id: int, window: int, checked: list, **cols
 ) -> tuple[DataFrame, DataFrame]:
-    _check_window_size(batch.sparkSession, checkpoint, window)
+    # A size can only change when a query starts on an existing checkpoint,
+    # so each started query checks once, on its first micro-batch.
+    if not checked:
+        _check_window_size(batch.sparkSession, checkpoint, window)
+        checked.append(window)
     sensors, pending = state_templates(batch, **cols)
     if batch_id == 0:
         return sensors, pending
@@ -159,8 +163,10 @@ def start_parallel_reading_windows(
     check_window(window)
     stream = read_parquet_stream(spark, source, READINGS_SCHEMA, max_files_per_trigger)
 
+    checked: list = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        sensors, pending = _previous_state(batch, checkpoint, batch_id, window)
+        sensors, pending = _previous_state(batch, checkpoint, batch_id, window, checked)
         numbered, next_sensors, next_pending = window_batch(batch, sensors, pending, window)
         # Three outputs come from the same numbered rows: number them once.
         numbered = numbered.persist()
@@ -189,9 +195,11 @@ def start_parallel_reading_points(
     check_method(method)
     stream = read_parquet_stream(spark, source, READINGS_SCHEMA, max_files_per_trigger)
 
+    checked: list = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        sensors, pending = _previous_state(batch, checkpoint, batch_id, window)
+        sensors, pending = _previous_state(batch, checkpoint, batch_id, window, checked)
         numbered, next_sensors, next_pending = window_batch(batch, sensors, pending, window)
         numbered = numbered.persist()
         try:
@@ -227,8 +235,10 @@ def start_parallel_event_scores(
     stream = read_parquet_stream(spark, source, schema, max_files_per_trigger).where(F.col(key).isNotNull())
     cols = {"key": key, "order": EVENT_ORDER, "payload": EVENT_ORDER}
 
+    checked: list = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        sensors, pending = _previous_state(batch, checkpoint, batch_id, window, **cols)
+        sensors, pending = _previous_state(batch, checkpoint, batch_id, window, checked, **cols)
         numbered, next_sensors, next_pending = window_batch(batch, sensors, pending, window, dedupe=None, **cols)
         numbered = numbered.persist()
         try:
