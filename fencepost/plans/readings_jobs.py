@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from fencepost.functions.numbers import java_double_text
 from fencepost.functions.timestamps import epoch_millis as epoch_millis_col
 from fencepost.operators import points as P
-from fencepost.operators.scoring import describe_rows, score
+from fencepost.operators.scoring import LARGE_WINDOW, describe_rows, score
 from fencepost.operators.sequence import DEFAULT_BUCKET_WIDTH, assign_windows, number_series
-from fencepost.operators.windows import pending_tails as tails
+from fencepost.operators.windows import complete_rows, pending_tails as tails
 from fencepost.plans.sinks import write_line_protocol
 from fencepost.session import work_dir
 from fencepost.sources.readings import (
@@ -213,8 +213,18 @@ def unwritable_points(spark: SparkSession, tables: str, window: int = N) -> Data
     return out.where((F.col("n_nan") + F.col("n_pos_inf") + F.col("n_neg_inf")) > 0)
 
 
-def window_time_spans(spark: SparkSession, tables: str, window: int = N) -> DataFrame:
-    """Device-time span of each full count window, and how often time steps back."""
+def window_time_spans(spark: SparkSession, tables: str, window: int = N, *, gathered: bool | None = None) -> DataFrame:
+    """Device-time span of each full count window, and how often time steps back.
+
+    Windows of up to ``LARGE_WINDOW`` readings are read from their gathered
+    records; larger ones (or any, with ``gathered=False``) are aggregated
+    per window without gathering, each reading joined by equi-join to the
+    one before it in its window.
+    """
+    if gathered is None:
+        gathered = window <= LARGE_WINDOW
+    if not gathered:
+        return _window_time_spans_by_rows(_readings(spark, tables), window)
     w = reading_windows(_readings(spark, tables), window)
     ts = F.col("readings.ts")
     steps = F.zip_with(F.slice(ts, 2, window), F.slice(ts, 1, window - 1), lambda cur, prev: (cur < prev).cast("int"))
@@ -229,6 +239,22 @@ def window_time_spans(spark: SparkSession, tables: str, window: int = N) -> Data
     )
 
 
+def _window_time_spans_by_rows(readings: DataFrame, window: int) -> DataFrame:
+    full = complete_rows(numbered_readings(readings, window), ["sensor_id"], window).select(
+        "sensor_id", "window_id", "pos", "ts"
+    )
+    before = full.select("sensor_id", "window_id", (F.col("pos") + 1).alias("pos"), F.col("ts").alias("_prev_ts"))
+    steps = full.join(before, on=["sensor_id", "window_id", "pos"], how="left")
+    return steps.groupBy("sensor_id", "window_id").agg(
+        F.min_by("ts", "pos").alias("first_ts"),
+        F.max_by("ts", "pos").alias("last_ts"),
+        F.min("ts").alias("min_ts"),
+        F.max("ts").alias("max_ts"),
+        F.count_if(F.col("ts") < F.col("_prev_ts")).cast("int").alias("n_backward"),
+        F.count_distinct("ts").cast("int").alias("n_distinct_ts"),
+    )
+
+
 def window_quartile_drift(spark: SparkSession, tables: str, window: int = N) -> DataFrame:
     """Change of each sensor's quartiles from one full window to the next.
 

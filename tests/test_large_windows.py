@@ -66,3 +66,13 @@ def test_large_windows_take_the_ranked_path(spark):
     small = window_stats(df, ["k"], ["seq"], n, ranked=False)
     assert stats == {(r.k, r.q1, r.q3) for r in small.collect()}
     assert out.count() == 2 * n
+
+
+@pytest.mark.parametrize("window", [100, 7])
+def test_time_spans_without_gathering(spark, sf001, window):
+    from fencepost.plans.readings_jobs import window_time_spans
+
+    gathered = window_time_spans(spark, sf001, window)
+    by_rows = window_time_spans(spark, sf001, window, gathered=False)
+    assert gathered.schema == by_rows.schema
+    assert _rows(gathered) == _rows(by_rows)
