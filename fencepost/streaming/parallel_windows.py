@@ -6,16 +6,16 @@ carries a large share of the stream runs on one core.  Here the same
 per-key state lives in two small tables versioned by batch id inside the
 stream's checkpoint folder, with the window size it was started with:
 
-* ``window_state/batch_id=K/sensors`` – per sensor, the next window id and the
-  arrival key of the last reading taken;
-* ``window_state/batch_id=K/pending`` – each sensor's open tail, at most N - 1
-  readings.
+* ``window_state/batch_id=K/sensors`` – per key, the next window id and
+  the arrival key of the last reading taken;
+* ``window_state/batch_id=K/pending`` – each key's open tail, at most
+  N - 1 readings.
 
 Each micro-batch drops readings without a value, repeated readings and
 those at or before the key's last taken arrival key (a second delivery),
 puts the pending tail in front, numbers every key's readings with the
-two-phase numbering (a hot key spreads over buckets), emits every full block of N as a window
-record and keeps the rest as the new tail.  Batch K reads version K - 1 and
+two-phase numbering (a hot key spreads over buckets), emits every full
+block of N as a window record and keeps the rest as the new tail.  Batch K reads version K - 1 and
 overwrites its own output and version K, so a replayed batch writes the
 same data again and nothing twice.  Resuming with another window size is
 refused.
