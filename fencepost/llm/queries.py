@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fencepost.llm.chunk_dedup import mark_exact_copies
+from fencepost.llm.jaccard_join import similar_texts
+from fencepost.llm.line_dedup import drop_repeated_lines
 from fencepost.llm.packing import pack_documents
 from fencepost.llm.token_store import read_token_store, write_token_store
 from fencepost.session import work_dir
@@ -22,3 +25,19 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = work_dir(spark, "token-store") + "/tokens"
     write_token_store(read_table(spark, tables_dir, "documents"), folder)
     return read_token_store(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document the copy that stays in its place, texts compared without white space."""
+    return mark_exact_copies(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that three or more documents share removed from all documents: counts, and a checksum of what is left."""
+    kept = drop_repeated_lines(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.75 or more between their five-word shingles."""
+    return similar_texts(read_table(spark, tables_dir, "documents"))
