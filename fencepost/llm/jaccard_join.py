@@ -226,3 +226,9 @@ def similar_texts(documents: DataFrame, percent: int = 75, size: int = 5) -> Dat
     settled = settled.join(merged, "answer", "left").select("set_key", F.coalesce("component_id", "answer").alias("component_id"))
     out = every.drop("shingles").join(settled, "set_key", "left")
     return out.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+
+
+def drop_similar_texts(documents: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
+    """`documents` with one document of each linked group, the one with the smallest doc_id."""
+    dropped = similar_texts(documents, percent, size).where("component_id != doc_id").select("doc_id")
+    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
