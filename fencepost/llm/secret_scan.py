@@ -21,6 +21,8 @@ LEAST_VALUE = 6
 CANDIDATE = "[A-Za-z0-9+/_=-]{16,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 WIDTH = len(ALPHABET) + 1
+#: Weight of single characters against pairs, as a number of pairs.
+PRIOR = 20
 SPAN = "array<struct<start: int, kind: int, end: int, value: string>>"
 
 
@@ -58,7 +60,8 @@ def known_secrets(text: Column) -> Column:
 def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of neighbouring characters from `samples` (value, secret), one per pair of ALPHABET.
 
-    Each pair has a prior count of one half in both models, so without samples every string is neutral.
+    What follows a character is smoothed by how often each character occurs at all, itself with a prior
+    count of one half, so without samples every string is neutral.
     Null values and labels are left out. The result has (len(ALPHABET) + 1) ** 2 numbers whatever the input.
     """
     pairs = samples.where("length(value) > 1 and secret is not null").select("secret", "value", F.explode(F.sequence(F.lit(1), F.length("value") - 1)).alias("i"))
@@ -66,12 +69,13 @@ def train(samples: DataFrame) -> list[float]:
     counted = pairs.groupBy("secret", code(F.col("i")).alias("a"), code(F.col("i") + 1).alias("b")).count().collect()
     logs = []
     for secret in (True, False):
-        counts = [0.5] * WIDTH**2
+        counts = [[0] * WIDTH for _ in range(WIDTH)]
         for row in counted:
             if bool(row.secret) == secret:
-                counts[row.a * WIDTH + row.b] += row["count"]
-        totals = [sum(counts[a * WIDTH : (a + 1) * WIDTH]) for a in range(WIDTH)]
-        logs.append([math.log(n / totals[i // WIDTH]) for i, n in enumerate(counts)])
+                counts[row.a][row.b] += row["count"]
+        single = [sum(column) + 0.5 for column in zip(*counts, strict=True)]
+        share = [n / sum(single) for n in single]
+        logs.append([math.log((n + PRIOR * p) / (sum(row) + PRIOR)) for row in counts for n, p in zip(row, share, strict=True)])
     return [a - b for a, b in zip(*logs, strict=True)]
 
 
