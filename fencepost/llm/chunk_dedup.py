@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fencepost.llm.components import stored
+
 #: Characters deleted before texts are compared.
 WHITE = " \t\n\v\f\r"
 #: A chunk ends at the first sentence end after so many characters, and at the larger length at the latest.
@@ -38,11 +40,11 @@ def recipes(documents: DataFrame) -> DataFrame:
         F.length(F.coalesce(F.col("text").cast("string"), F.lit(""))).cast("long").alias("n_chars"),
         without_white_space(F.col("text")).alias("normal"),
     ).withColumn("chunks", F.regexp_extract_all("normal", F.lit(CHUNK), F.lit(0)))
-    chunk = F.explode("chunks").alias("chunk")
-    distinct = cut.select(chunk).select("chunk", F.xxhash64("chunk").alias("hash")).distinct()
-    shared = distinct.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
     plain = cut.select("doc_id", "n_chars", F.sha2("normal", 256).alias("text_sha256"), F.transform("chunks", lambda chunk: F.xxhash64(chunk)).alias("recipe"))
-    # documents with a shared hash, told apart by the SHA-256 of those chunks: hardly ever any
+    distinct = cut.select(F.explode("chunks").alias("chunk")).select("chunk", F.xxhash64("chunk").alias("hash")).distinct()
+    shared = stored(distinct.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "shared-hashes")
+    if shared.isEmpty():  # nearly always
+        return stored(plain.withColumn("told", F.lit(None).cast("array<struct<place: int, name: binary>>")), "recipes")
     told = (
         cut.select("doc_id", F.posexplode("chunks").alias("place", "chunk"))
         .select("doc_id", "place", F.unhex(F.sha2("chunk", 256)).alias("name"), F.xxhash64("chunk").alias("hash"))
@@ -50,7 +52,7 @@ def recipes(documents: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set(F.struct("place", "name"))).alias("told"))
     )
-    return plain.join(told, "doc_id", "left")
+    return stored(plain.join(told, "doc_id", "left"), "recipes")
 
 
 def mark_exact_copies(documents: DataFrame) -> DataFrame:
