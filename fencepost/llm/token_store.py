@@ -26,10 +26,10 @@ RANK_STEP = 512
 #: Ids gathered in one shard; a longer document makes a longer shard.
 SHARD_IDS = 2_000_000
 SHARD = pa.schema(
-    [("part", pa.int64()), ("shard", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64()))]
+    [("part", pa.int64()), ("before", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64()))]
     + [(name, pa.list_(pa.binary())) for name in ("levels", "bitmaps", "ranks")]
 )
-SHARD_SQL = "part long, shard long, n_ids long, doc_ids array<long>, ends array<long>, levels array<binary>, bitmaps array<binary>, ranks array<binary>"
+SHARD_SQL = "part long, before long, n_ids long, doc_ids array<long>, ends array<long>, levels array<binary>, bitmaps array<binary>, ranks array<binary>"
 
 
 class Codes:
@@ -80,14 +80,14 @@ def write_token_store(documents: DataFrame, folder: str, end_id: int = 2, tokeni
     path, end = tokenizer_file(tokenizer), end_id.to_bytes(4, "little")
 
     def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number = TaskContext.get().partitionId(), 0
+        part, before = TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         texts: list[bytes] = []
         size = 0
 
         def shard() -> pa.RecordBatch:
             ends = np.cumsum([len(text) // 4 for text in texts])
-            row = (part, number, int(ends[-1]), doc_ids, ends.tolist(), *Codes.build(np.frombuffer(b"".join(texts), "<u4")))
+            row = (part, before, int(ends[-1]), doc_ids, ends.tolist(), *Codes.build(np.frombuffer(b"".join(texts), "<u4")))
             return pa.record_batch([pa.array([value], field.type) for value, field in zip(row, SHARD, strict=True)], schema=SHARD)
 
         for batch in text_slices(batches):
@@ -97,7 +97,7 @@ def write_token_store(documents: DataFrame, folder: str, end_id: int = 2, tokeni
                 size += len(ids) // 4 + 1
                 if size >= SHARD_IDS:
                     yield shard()
-                    number, doc_ids, texts, size = number + 1, [], [], 0
+                    before, doc_ids, texts, size = before + size, [], [], 0
         if texts:
             yield shard()
 
@@ -109,27 +109,23 @@ def write_token_store(documents: DataFrame, folder: str, end_id: int = 2, tokeni
 def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document of a store: doc_id, start (ids of all documents before it), n_tokens and its ids.
 
-    Starts are running totals over the parts of the store and over the shards of each part, so that no
-    task adds up more than one row per part or the shards of one part. An empty store gives no rows.
+    A shard knows how many ids its part has before it. The totals of the parts are added up over one row per
+    part, which is one per task that wrote the store; these few rows go to all tasks. An empty store gives no rows.
     """
 
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["part", "shard", "doc_id", "first", "n_tokens", "ids"]
+        names = ["part", "doc_id", "first", "n_tokens", "ids"]
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                codes, bounds = Codes(row["levels"], row["bitmaps"], row["ranks"]), [0, *row["ends"]]
-                n = len(row["doc_ids"])
-                columns = [[row["part"]] * n, [row["shard"]] * n, row["doc_ids"], bounds[:-1], np.diff(bounds)]
-                ids = [codes.read(start, end).tobytes() for start, end in pairwise(bounds)]
+                codes, bounds = Codes(row["levels"], row["bitmaps"], row["ranks"]), np.array([0, *row["ends"]])
+                columns = [np.full(len(bounds) - 1, row["part"]), row["doc_ids"], bounds[:-1] + row["before"], np.diff(bounds)]
+                ids = [codes.read(start, end).tobytes() for start, end in pairwise(bounds.tolist())]
                 yield pa.record_batch([*(pa.array(c, pa.int64()) for c in columns), pa.array(ids, pa.binary())], names)
 
-    stored = spark.read.schema(SHARD_SQL).parquet(folder)
-    sizes = stored.select("part", "shard", "n_ids")
-    parts = sizes.groupBy("part").agg(F.sum("n_ids").alias("n_part"))
+    shards = spark.read.schema(SHARD_SQL).parquet(folder)
+    parts = shards.groupBy("part").agg(F.sum("n_ids").alias("n_part"))
     in_order = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    in_part = Window.partitionBy("part").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    before = parts.select("part", F.coalesce(F.sum("n_part").over(in_order), F.lit(0)).alias("before_part"))
-    starts = sizes.join(before, "part").select("part", "shard", (F.coalesce(F.sum("n_ids").over(in_part), F.lit(0)) + F.col("before_part")).alias("before"))
-    rows = stored.mapInArrow(documents, "part long, shard long, doc_id long, first long, n_tokens long, ids binary")
-    return rows.join(starts, ["part", "shard"]).select("doc_id", (F.col("before") + F.col("first")).alias("start"), "n_tokens", "ids")
+    starts = parts.select("part", F.coalesce(F.sum("n_part").over(in_order), F.lit(0)).alias("start"))
+    rows = shards.mapInArrow(documents, "part long, doc_id long, first long, n_tokens long, ids binary")
+    return rows.join(F.broadcast(starts), "part").select("doc_id", (F.col("start") + F.col("first")).alias("start"), "n_tokens", "ids")
