@@ -12,27 +12,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma is a separator when an even number of quotes follows it.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field after its comma: quoted text up to the closing quote or the line's end with what follows
+# it, or plain text. Possessive, so that the match never goes back and its depth doesn't grow.
+_FIELD = r',(?:"((?:[^"]++|"")*+)"?+([^,]*+)|([^,]*+))'
 
 
 def strip_cr(line: Column) -> Column:
     """Remove one trailing carriage return left by CRLF line endings."""
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_fields(line: Column) -> Column:
     """``array<string>`` of the line's fields, unquoted, empty fields kept.
 
-    Lines without a quote, nearly all of them, take a plain split on commas;
-    only quoted lines pay for the quote-aware pattern, whose look-ahead
-    grows with the line's length.
+    A quote that is never closed runs to the end of the line. Lines without
+    a quote, nearly all of them, take a plain split on commas.
     """
-    quoted = F.transform(F.split(line, _SEPARATOR, -1), _unquote)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
-
-
-def _unquote(field: Column) -> Column:
-    quoted = field.rlike(r'^"(?:[^"]|"")*"$')
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
-    return F.when(quoted, inner).otherwise(field)
+    text = F.concat(F.lit(","), line)
+    quoted, rest, plain = (F.regexp_extract_all(text, F.lit(_FIELD), F.lit(i)) for i in (1, 2, 3))
+    unquoted = F.transform(quoted, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+    fields = F.zip_with(F.zip_with(unquoted, rest, lambda a, b: F.concat(a, b)), plain, lambda a, b: F.concat(a, b))
+    return F.when(line.contains('"'), fields).otherwise(F.split(line, ",", -1))

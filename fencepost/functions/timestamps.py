@@ -18,25 +18,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})Z$"
+ISO_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})Z\z"
 COMPAT_PATTERN = r"^([0-9]+)-([0-9]+)-([0-9]+)T([0-9]+):([0-9]+):([0-9]+)Z"
 
+# Spark's timestamps end within year 294247.
+LAST_YEAR = 294246
+
+
 def _epoch_day() -> Column:
     return F.lit("1970-01-01").cast("date")
 
 
 def _group(col: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(col, pattern, i).try_cast("bigint")
+    """A group's number; null beyond 10^12, which no time within Spark's range needs."""
+    number = F.regexp_extract(col, pattern, i).try_cast("bigint")
+    return F.when(number <= 10**12, number)
 
 
 def _utc_from_parts(days: Column, seconds: Column) -> Column:
-    """Instant at ``days`` since the epoch plus ``seconds``, without any zone."""
-    return F.timestamp_seconds(days * F.lit(86400) + seconds)
+    """Instant at ``days`` since the epoch plus ``seconds``, without any zone; null beyond LAST_YEAR."""
+    total = days * F.lit(86400) + seconds
+    return F.when(F.abs(total) < LAST_YEAR * 31_556_952 - 62_167_219_200, F.timestamp_seconds(total))
 
 
 def _first_of_month(year: Column, month: Column) -> Column:
     """First day of a month, null when the year or month is out of range."""
-    ok = (year >= 1) & (year <= 9999) & (month >= 1) & (month <= 12)
+    ok = (year >= 1) & (year <= LAST_YEAR) & (month >= 1) & (month <= 12)
     return F.when(ok, F.make_date(year.cast("int"), month.cast("int"), F.lit(1)))
 
 
@@ -87,3 +94,8 @@ def epoch_millis(col: Column, ntz: bool = False) -> Column:
     else:
         micros = F.unix_micros(col)
     return F.floor(micros / F.lit(1000)).cast("bigint")
+
+
+def utc_day(col: Column) -> Column:
+    """The UTC date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col) / F.lit(86400)).cast("int"))

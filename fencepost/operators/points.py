@@ -74,8 +74,8 @@ def with_lines(points: DataFrame) -> DataFrame:
 # --- reading the store's write log -------------------------------------
 
 _TAG = r"((?:[^,=\\ ]|\\[ ,=])+)"
-_LINE = rf"^((?:[^,\\ ]|\\[ ,])+),(anomalyScore|sensorId)={_TAG},(anomalyScore|sensorId)={_TAG} value=([^ ]*)(?: ([^ ]*))?$"
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_LINE = rf"^((?:[^,\\ ]|\\[ ,])+),(anomalyScore|sensorId)={_TAG},(anomalyScore|sensorId)={_TAG} value=([^ ]*)(?: ([^ ]*))?\z"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_point_lines(log: DataFrame) -> DataFrame:
@@ -98,10 +98,10 @@ def parse_point_lines(log: DataFrame) -> DataFrame:
     sensor = F.when(k1 == "sensorId", v1).otherwise(v2)
     score = F.when(k1 == "anomalyScore", v1).otherwise(v2)
     vtext, ttext = g(6), g(7)
-    sensor_ok = sensor.rlike(r"^[+-]?[0-9]+$")
+    sensor_ok = sensor.rlike(r"^[+-]?[0-9]+\z")
     # A decimal spelling may still overflow to infinity (1e999).
     value_ok = vtext.rlike(_DECIMAL) & (F.abs(vtext.try_cast("double")) != F.lit(float("inf")))
-    time_ok = ttext.rlike(r"^[0-9]{1,13}$")
+    time_ok = ttext.rlike(r"^[0-9]{1,13}\z")
     problem = (
         F.when(~shaped | ~keys_ok, F.lit("format"))
         .when(~sensor_ok, F.lit("sensor"))

@@ -31,11 +31,6 @@ from fencepost.operators.windows import collect_windows, complete_rows, flatten_
 
 METHODS = ("default", "tukey")
 
-# Windows of up to this many readings are gathered into one record each and
-# described from the sorted array; larger ones are ranked in pieces, so no
-# task ever holds a whole window (the window size is a job option).
-LARGE_WINDOW = 1 << 16
-
 # Band multipliers per method: (lower, upper).
 DEFAULT_MULTIPLIERS = {"default": (1.5, 3.0), "tukey": (1.5, 1.5)}
 
@@ -119,38 +114,34 @@ def scored_windows(
     return with_window_stats(windows)
 
 
-def _use_ranked(window: int, ranked: bool | None) -> bool:
-    return window > LARGE_WINDOW if ranked is None else ranked
-
-
-def describe_windows(wins: DataFrame, keys: Sequence[str], window: int, *, ranked: bool | None = None) -> DataFrame:
+def describe_windows(wins: DataFrame, keys: Sequence[str], window: int, *, ranked: bool = False) -> DataFrame:
     """``n_values``, ``q1``, ``q3`` and ``iqr`` of every full window of numbered rows.
 
-    ``wins`` carries ``pos``, ``window_id`` and ``value``.  ``ranked``
-    chooses the path: ``None`` ranks in pieces only windows larger than
-    ``LARGE_WINDOW``; both paths give the same numbers.
+    ``wins`` carries ``pos``, ``window_id`` and ``value``.  With
+    ``ranked``, for windows too large to hold in one record, values are
+    ranked in pieces; both ways give the same numbers.
     """
     keys = list(keys)
-    if not _use_ranked(window, ranked):
+    if not ranked:
         w = with_window_stats(collect_windows(wins, keys, ["value"], window))
         return w.select(*keys, "window_id", "n_values", "q1", "q3", "iqr")
     return ranked_window_stats(complete_rows(wins, keys, window), keys)
 
 
 def describe_rows(
-    wins: DataFrame, keys: Sequence[str], fields: Sequence[str], window: int, *, ranked: bool | None = None
+    wins: DataFrame, keys: Sequence[str], fields: Sequence[str], window: int, *, ranked: bool = False
 ) -> DataFrame:
     """Every reading of every full window of numbered rows, with its window's statistics.
 
     Columns: keys, ``window_id``, ``q1``, ``q3``, ``iqr``, ``idx`` (place in
-    the window), ``pos`` and ``fields``.  Small windows are gathered once and
-    unfolded; large ones (or any, with ``ranked=True``) are described by
+    the window), ``pos`` and ``fields``.  Windows are gathered once and
+    unfolded; with ``ranked`` they are described by
     :func:`ranked_window_stats` and their statistics joined back by window.
     """
     keys = list(keys)
     fields = list(dict.fromkeys(list(fields) + ["value"]))
     stats = ["q1", "q3", "iqr"]
-    if not _use_ranked(window, ranked):
+    if not ranked:
         w = with_window_stats(collect_windows(wins, keys, fields, window))
         return flatten_windows(w, keep=keys + ["window_id"] + stats)
     full = complete_rows(wins, keys, window)
@@ -175,7 +166,7 @@ def window_stats(
     dedupe: Sequence[str] | None = None,
     bucket_col: str | Column | None = None,
     bucket_width: int | None = None,
-    ranked: bool | None = None,
+    ranked: bool = False,
 ) -> DataFrame:
     """:func:`describe_windows` of ``df`` numbered per key in ``order``."""
     wins = _windowed(df, keys, order, window, dedupe, bucket_col, bucket_width)
@@ -192,7 +183,7 @@ def window_rows(
     dedupe: Sequence[str] | None = None,
     bucket_col: str | Column | None = None,
     bucket_width: int | None = None,
-    ranked: bool | None = None,
+    ranked: bool = False,
 ) -> DataFrame:
     """:func:`describe_rows` of ``df`` numbered per key in ``order``."""
     wins = _windowed(df, keys, order, window, dedupe, bucket_col, bucket_width)
@@ -213,7 +204,7 @@ def detect_anomalies(
     bucket_col: str | Column | None = None,
     bucket_width: int | None = None,
     keep_stats: bool = False,
-    ranked: bool | None = None,
+    ranked: bool = False,
 ) -> DataFrame:
     """Score every reading of every full count window by ``method``.
 

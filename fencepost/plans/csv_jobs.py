@@ -157,10 +157,9 @@ def ingest_csv_readings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def score_csv_readings(readings: DataFrame, window: int, method: str) -> DataFrame:
-    """Score loaded readings per (file, sensor) in line order; points with their line text."""
+    """Score loaded readings per (file, sensor) in line order, as points."""
     s = detect_anomalies(readings, ["file_name", "sensor"], ["line_no"], ["line_no", "ts", "value"], window, method)
-    pts = P.to_points(s, "sensor", epoch_millis(F.col("ts")), keep=("file_name", "line_no", "sensor", "window_id"))
-    return P.with_lines(pts)
+    return P.to_points(s, "sensor", epoch_millis(F.col("ts")), keep=("file_name", "line_no", "sensor", "window_id"))
 
 
 def csv_to_points(
@@ -183,14 +182,11 @@ def csv_to_points(
     ingest(lines, destination, timestamps)
     readings = spark.read.parquet(f"{destination}/readings")
     pts = score_csv_readings(readings, opts.window, opts.method)
-    pts.select(*POINT_COLUMNS, "measurement").write.mode("overwrite").parquet(f"{destination}/points")
+    pts.write.mode("overwrite").parquet(f"{destination}/points")
     stored = spark.read.parquet(f"{destination}/points")
-    # Non-finite values never reach the points table; count them from the
-    # scored readings so the report covers every skipped point.
     report = write_line_protocol(stored, f"{destination}/lines", partition_by="file_name")
-    skipped = readings.where(~P.is_writable(F.col("value"))).count()
-    log.info("wrote %d points, skipped %d non-finite readings", report["written"], skipped)
-    return stored.select(*POINT_COLUMNS)
+    log.info("wrote %d points, skipped %d non-finite ones", report["written"], report["skipped_non_finite"])
+    return P.with_lines(stored).select(*POINT_COLUMNS)
 
 
 def csv_to_points_default(spark: SparkSession, tables: str) -> DataFrame:
@@ -213,7 +209,7 @@ def csv_to_points_compat(spark: SparkSession, tables: str) -> DataFrame:
 def compat_time_collisions(spark: SparkSession, tables: str, window: int = 100) -> DataFrame:
     """Points that land on one identity under lenient timestamps, so only the last survives."""
     readings = W.load_readings(_lines(spark, tables), "compat")
-    pts = score_csv_readings(readings, window, "tukey")
+    pts = P.with_lines(score_csv_readings(readings, window, "tukey"))
     out = pts.groupBy("file_name", "sensor", "time_ms", "score_tag").agg(
         F.count(F.lit(1)).alias("n_points"), F.max("line_no").alias("last_line_no")
     )

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 DEFAULT_WINDOW = 100
 DEFAULT_METHOD = "default"
 MAX_WINDOW = 2147483647
-_WINDOW_TEXT = r"^[+-]?[0-9]+$"
+_WINDOW_TEXT = r"[+-]?[0-9]+"
 
 
 class OptionError(ValueError):
@@ -54,7 +54,7 @@ def check_options(input_path, dbname, window=None, method=None) -> RunOptions:
         w = DEFAULT_WINDOW
     elif isinstance(window, int) and not isinstance(window, bool):
         w = window
-    elif isinstance(window, str) and re.match(_WINDOW_TEXT, window) and "\n" not in window:
+    elif isinstance(window, str) and re.fullmatch(_WINDOW_TEXT, window):
         w = int(window)
     else:
         raise OptionError("bad_window", f"window must be a whole number, got {window!r}")
@@ -67,9 +67,9 @@ def check_options(input_path, dbname, window=None, method=None) -> RunOptions:
 
 
 def _window_value(arg: Column) -> Column:
-    digits = F.regexp_replace(arg, r"^[+-]", "")
-    # Beyond 19 digits a long cannot hold the value; it is out of range anyway.
-    mag = F.when(F.length(digits) <= 18, digits.cast("bigint"))
+    digits = F.regexp_replace(arg, r"^[+-]?0*", "")
+    # More digits after leading zeros are out of range anyway.
+    mag = F.when(F.length(digits) <= 18, F.coalesce(digits.try_cast("bigint"), F.lit(0)))
     return F.when(arg.startswith("-"), -mag).otherwise(mag)
 
 
@@ -78,7 +78,7 @@ def validate_options(runs: DataFrame) -> DataFrame:
     w_arg, m_arg = F.col("window_arg"), F.col("method_arg")
     w_val = _window_value(w_arg)
     in_range = F.coalesce(w_val.between(1, MAX_WINDOW), F.lit(False))
-    window_ok = w_arg.isNull() | (w_arg.rlike(_WINDOW_TEXT) & in_range)
+    window_ok = w_arg.isNull() | (w_arg.rlike(rf"^{_WINDOW_TEXT}\z") & in_range)
     method_ok = m_arg.isNull() | m_arg.isin("default", "tukey")
     reason = (
         F.when(F.col("input_path").isNull(), F.lit("missing_input"))

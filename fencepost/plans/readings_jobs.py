@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from fencepost.functions.numbers import java_double_text
 from fencepost.functions.timestamps import epoch_millis as epoch_millis_col
+from fencepost.functions.timestamps import utc_day
 from fencepost.operators import points as P
-from fencepost.operators.scoring import LARGE_WINDOW, describe_rows, score
+from fencepost.operators.scoring import describe_rows, score
 from fencepost.operators.sequence import DEFAULT_BUCKET_WIDTH, assign_windows, number_series
 from fencepost.operators.windows import complete_rows, pending_tails as tails
 from fencepost.plans.sinks import write_line_protocol
@@ -159,7 +160,7 @@ def anomaly_counts_per_sensor(spark: SparkSession, tables: str, window: int = N)
 
 def daily_anomaly_share(spark: SparkSession, tables: str, window: int = N) -> DataFrame:
     """Share of high outliers per sensor and UTC day of measurement."""
-    s = score_readings(_readings(spark, tables), window, "tukey").withColumn("day", F.to_date(F.col("ts")))
+    s = score_readings(_readings(spark, tables), window, "tukey").withColumn("day", utc_day(F.col("ts")))
     out = s.groupBy("sensor_id", "day").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("anomaly_score") == 1.0).alias("n_high"),
@@ -213,16 +214,13 @@ def unwritable_points(spark: SparkSession, tables: str, window: int = N) -> Data
     return out.where((F.col("n_nan") + F.col("n_pos_inf") + F.col("n_neg_inf")) > 0)
 
 
-def window_time_spans(spark: SparkSession, tables: str, window: int = N, *, gathered: bool | None = None) -> DataFrame:
+def window_time_spans(spark: SparkSession, tables: str, window: int = N, *, gathered: bool = True) -> DataFrame:
     """Device-time span of each full count window, and how often time steps back.
 
-    Windows of up to ``LARGE_WINDOW`` readings are read from their gathered
-    records; larger ones (or any, with ``gathered=False``) are aggregated
-    per window without gathering, each reading joined by equi-join to the
-    one before it in its window.
+    Windows are read from their gathered records. With ``gathered=False``,
+    for windows too large to hold in one record, they are aggregated without
+    gathering, each reading joined by equi-join to the one before it.
     """
-    if gathered is None:
-        gathered = window <= LARGE_WINDOW
     if not gathered:
         return _window_time_spans_by_rows(_readings(spark, tables), window)
     w = reading_windows(_readings(spark, tables), window)
@@ -353,7 +351,7 @@ def approx_sensor_quartiles(spark: SparkSession, tables: str, accuracy: int = 10
 def approx_daily_quartiles(spark: SparkSession, tables: str, accuracy: int = 10000) -> DataFrame:
     """Approximate daily quartiles per sensor over device time."""
     r = _readings(spark, tables).dropDuplicates(["seq"]).where(F.col("value").isNotNull() & ~F.isnan("value"))
-    r = r.withColumn("day", F.to_date("ts"))
+    r = r.withColumn("day", utc_day(F.col("ts")))
     q = F.percentile_approx("value", [0.25, 0.75], accuracy)
     out = r.groupBy("sensor_id", "day").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return out.select("sensor_id", "day", "n", F.col("_q")[0].alias("approx_q1"), F.col("_q")[1].alias("approx_q3"))

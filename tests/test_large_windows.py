@@ -6,7 +6,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from fencepost.operators.scoring import LARGE_WINDOW, detect_anomalies, window_stats
+from fencepost.operators.scoring import detect_anomalies, window_stats
 from fencepost.sources.tables import read_table
 
 NAN, INF = float("nan"), float("inf")
@@ -52,12 +52,12 @@ def test_ranked_edge_windows(spark):
         assert scored.where((F.col("k") == 8) & (F.col("seq") == 3)).first().anomaly_score == 0.5
 
 
-def test_large_windows_take_the_ranked_path(spark):
-    n = LARGE_WINDOW + 3
+def test_ranked_windows_are_not_gathered(spark):
+    n = 70_000
     df = spark.range(2 * n + 5).select(
         (F.col("id") % 2).alias("k"), F.col("id").alias("seq"), (F.col("id") % 1000).cast("double").alias("value")
     )
-    out = detect_anomalies(df, "k", "seq", ["seq", "value"], n, "tukey", keep_stats=True)
+    out = detect_anomalies(df, "k", "seq", ["seq", "value"], n, "tukey", keep_stats=True, ranked=True)
     plan = io.StringIO()
     with contextlib.redirect_stdout(plan):
         out.explain(extended=True)
