@@ -7,8 +7,10 @@ on one core.  Instead the order column is cut into fixed-width buckets:
 
 1. rows are hash-partitioned once on (key, bucket) – each group holds at most
    ``bucket_width`` distinct order values, whatever the key's size;
-2. rows per (key, bucket) are counted (the exchange of step 1 is reused);
-3. a running sum over that small count table gives each bucket's offset;
+2. rows per (key, bucket) are counted, in a scan of the identifying columns
+   only;
+3. a running sum over that small count table gives each bucket's offset, and
+   its total the length of the key's series;
 4. ``pos = offset + row_number()`` within (key, bucket).
 
 The offset table has one row per (key, bucket).  It is joined by equi-join;
@@ -43,6 +45,7 @@ def number_series(
     bucket_col: str | Column | None = None,
     dedupe: Sequence[str] | None = None,
     pos_col: str = "pos",
+    total_col: str | None = None,
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
     num_partitions: int | None = None,
 ) -> DataFrame:
@@ -54,6 +57,7 @@ def number_series(
     non-decreasing along ``order``.  ``dedupe`` names columns that identify a
     row: rows equal in them count once.  They must include everything the
     bucket is derived from, so that copies meet in one partition.
+    ``total_col`` adds the number of rows in the key's series.
     """
     if bucket_width < 1:
         raise ValueError("bucket_width must be at least 1")
@@ -72,15 +76,16 @@ def number_series(
     # are shuffled for it.
     if dedupe is not None:
         ident = list(dict.fromkeys(part_keys + list(dedupe)))
-        counts = base.select(*ident).distinct().groupBy(*part_keys).agg(F.count(F.lit(1)).alias(_COUNT))
+        counts = base.select(*ident).repartition(*part_keys).distinct().groupBy(*part_keys).agg(F.count(F.lit(1)).alias(_COUNT))
     else:
         counts = base.groupBy(*part_keys).agg(F.count(F.lit(1)).alias(_COUNT))
     rows = base.repartition(num_partitions, *part_keys) if num_partitions else base.repartition(*part_keys)
     if dedupe is not None:
         rows = rows.dropDuplicates(list(dict.fromkeys(part_keys + list(dedupe))))
     before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    totals = [F.sum(_COUNT).over(Window.partitionBy(*keys)).alias(total_col)] if total_col else []
     offsets = counts.select(
-        *part_keys, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).cast("bigint").alias(_OFFSET)
+        *part_keys, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).cast("bigint").alias(_OFFSET), *totals
     )
     within = Window.partitionBy(*part_keys).orderBy(*order_cols)
     numbered = rows.join(offsets, on=part_keys, how="inner")

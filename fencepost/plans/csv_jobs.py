@@ -162,11 +162,16 @@ def score_csv_readings(readings: DataFrame, window: int, method: str) -> DataFra
     return P.to_points(s, "sensor", epoch_millis(F.col("ts")), keep=("file_name", "line_no", "sensor", "window_id"))
 
 
+def export_files_to_points(spark: SparkSession, source: str, destination: str, **options) -> DataFrame:
+    """:func:`csv_to_points` of every export file under ``source``, folders within it included."""
+    lines = None if source is None else W.read_export_lines(spark, source)
+    return csv_to_points(lines, destination, **options)
+
+
 def csv_to_points(
     lines: DataFrame,
     destination: str,
     *,
-    dbname: str | None = "measurements",
     window=None,
     method=None,
     timestamps: str = "iso",
@@ -177,7 +182,7 @@ def csv_to_points(
     ``points`` table and ``lines/file_name=…`` folders of gzip line protocol.
     Returns the written points (stored table), one row per line.
     """
-    opts = check_options(destination, dbname, window, method)
+    opts = check_options(lines, destination, window, method)
     spark = lines.sparkSession
     ingest(lines, destination, timestamps)
     readings = spark.read.parquet(f"{destination}/readings")

@@ -38,17 +38,20 @@ class OptionError(ValueError):
 
 @dataclass(frozen=True)
 class RunOptions:
-    input_path: str
-    dbname: str
+    source: object
+    destination: str
     window: int = DEFAULT_WINDOW
     method: str = DEFAULT_METHOD
 
 
-def check_options(input_path, dbname, window=None, method=None) -> RunOptions:
-    """Validate one submission's options; raise :class:`OptionError` on the first failure."""
-    if input_path is None:
+def check_options(source, destination, window=None, method=None) -> RunOptions:
+    """Validate one submission's options; raise :class:`OptionError` on the first failure.
+
+    ``source`` is the input, as a path or a frame of lines.
+    """
+    if source is None:
         raise OptionError("missing_input", "an input path is required")
-    if dbname is None:
+    if destination is None:
         raise OptionError("missing_dbname", "a destination name is required")
     if window is None:
         w = DEFAULT_WINDOW
@@ -63,7 +66,7 @@ def check_options(input_path, dbname, window=None, method=None) -> RunOptions:
     m = DEFAULT_METHOD if method is None else method
     if m not in ("default", "tukey"):
         raise OptionError("bad_method", f"method must be 'default' or 'tukey', got {method!r}")
-    return RunOptions(input_path, dbname, w, m)
+    return RunOptions(source, destination, w, m)
 
 
 def _window_value(arg: Column) -> Column:

@@ -32,13 +32,14 @@ LINES_PER_BUCKET = 1 << 12
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every export file under ``path`` as ``(file_name, line_no, line)``.
 
-    Folders are read with all that is in them, and lines end at line feeds only.
+    Folders are read with all that is in them, and files are named by their place
+    below ``path``.  Lines end at line feeds only.
     The text source splits large files; line order is recovered by
     :func:`number_export_lines`.  Blank lines are kept.  A file that cannot
     be read fails the job.
     """
     raw = spark.read.format("text").option("recursiveFileLookup", "true").option("lineSep", "\n").load(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
+        F.substring_index("_metadata.file_path", f"{path.rstrip('/')}/", -1).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.col("value").alias("line"),
     )

@@ -1,29 +1,31 @@
 """Count windows on a stream, numbered in parallel within each micro-batch.
 
-The state function of :mod:`fencepost.streaming.count_windows` handles a
-key's part of a micro-batch in one call, so a sensor (or event type) that
-carries a large share of the stream runs on one core.  Here the same
-per-key state lives in two small tables versioned by batch id inside the
-stream's checkpoint folder, with the window size it was started with:
-
-* ``window_state/batch_id=K/sensors`` – per key, the next window id and
-  the arrival key of the last reading taken;
-* ``window_state/batch_id=K/pending`` – each key's open tail, at most
-  N - 1 readings.
-
-Each micro-batch drops readings without a value, repeated readings and
-those at or before the key's last taken arrival key (a second delivery),
-puts the pending tail in front, numbers every key's readings with the
-two-phase numbering (a hot key spreads over buckets), emits every full
-block of N as a window record and keeps the rest as the new tail.  Batch K reads version K - 1 and
-overwrites its own output and version K, so a replayed batch writes the
-same data again and nothing twice.  Resuming with another window size is
-refused.
+Numbering a key's part of a micro-batch in one call would put a sensor (or
+event type) that carries a large share of the stream on one core.  Here the
+per-key state lives in two small tables inside the stream's checkpoint
+folder, with the window size it was started with:
+
+* ``window_state/{even,odd}/sensors`` – per key, the next window id and the
+  arrival key of the last reading taken;
+* ``window_state/{even,odd}/pending`` – each key's open tail, at most N - 1
+  readings.
+
+Each micro-batch drops readings without a value and repeated readings, puts
+the pending tail in front, numbers every key's readings with the two-phase
+numbering (a hot key spreads over buckets), emits every full block of N as a
+window record and keeps the rest as the new tail.  Readings at or before the
+key's last taken arrival key come too late for their window, or are a second
+delivery; they are set aside under ``_late`` in the output folder.
+
+Even and odd batches write their state in turns.  Batch K reads what K - 1 wrote and
+replaces what K - 2 wrote, so the state doesn't grow with the number of batches, and a
+replayed batch writes the same data again and nothing twice.  Resuming with another
+window size is refused.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -56,8 +58,8 @@ def _payload(order: Sequence[str], payload: Sequence[str], value: str = "value")
 
 
 def state_path(checkpoint: str, batch_id: int) -> str:
-    """Folder of the state version written by micro-batch ``batch_id``, inside the checkpoint."""
-    return f"{checkpoint.rstrip('/')}/window_state/batch_id={batch_id}"
+    """Folder of the state that micro-batch ``batch_id`` writes, inside the checkpoint."""
+    return f"{checkpoint.rstrip('/')}/window_state/{'odd' if batch_id % 2 else 'even'}"
 
 
 def _check_window_size(spark: SparkSession, checkpoint: str, window: int) -> None:
@@ -96,33 +98,45 @@ def window_batch(
     payload = _payload(order, payload, value)
     arrival = F.struct(*order)
     ident = list(dict.fromkeys(list(dedupe or payload) + order))
-    new = batch.where(F.col(value).isNotNull()).select(key, *payload)
-    fresh = new.join(sensors.select(key, "last_key"), key, "left")
-    fresh = fresh.where(F.col("last_key").isNull() | (arrival > F.col("last_key"))).drop("last_key")
-    # Copies are dropped inside the numbering's own exchange; the counts
-    # need only the identifying columns.
+    fresh = _compared(batch, sensors, key, order, value, late=False).select(key, *payload)
     rows = pending.select(key, *payload).unionByName(fresh)
-    counts = rows.select(key, *ident).distinct().groupBy(key).agg(
-        F.count(F.lit(1)).alias("_m"), F.max(arrival).alias("_top")
-    )
-    info = sensors.join(counts, key, "full").select(
-        key,
-        F.coalesce("_m", F.lit(0)).cast("bigint").alias("_m"),
-        F.coalesce("next_window_id", F.lit(0)).cast("bigint").alias("_base"),
-        F.greatest("last_key", "_top").alias("last_key"),
-    )
-    filled = F.floor(F.col("_m") / F.lit(window)).cast("bigint")
     sort = [F.col(c).asc_nulls_first() for c in order]
-    numbered = number_series(rows, [key], sort, bucket_col=F.col(order[0]), dedupe=ident)
-    numbered = numbered.join(info.select(key, "_m", "_base"), key)
+    numbered = number_series(rows, [key], sort, bucket_col=F.col(order[0]), dedupe=ident, total_col="_m")
+    base = sensors.select(key, F.col("next_window_id").alias("_base"))
+    numbered = numbered.join(base, key, "left").withColumn("_base", F.coalesce("_base", F.lit(0)).cast("bigint"))
+    filled = F.floor(F.col("_m") / F.lit(window)).cast("bigint")
     numbered = numbered.withColumn("_done", F.col("pos") < filled * F.lit(window)).withColumn(
         "window_id", F.col("_base") + F.floor(F.col("pos") / F.lit(window)).cast("bigint")
     )
-    next_sensors = info.select(key, (F.col("_base") + filled).alias("next_window_id"), "last_key")
+    taken = numbered.groupBy(key).agg(F.max(filled).alias("_filled"), F.max(arrival).alias("_top"))
+    next_sensors = sensors.join(taken, key, "full").select(
+        key,
+        (F.coalesce("next_window_id", F.lit(0)) + F.coalesce("_filled", F.lit(0))).cast("bigint").alias("next_window_id"),
+        F.greatest("last_key", "_top").alias("last_key"),
+    )
     next_pending = numbered.where(~F.col("_done")).select(key, *payload)
     return numbered, next_sensors, next_pending
 
 
+def _compared(batch: DataFrame, sensors: DataFrame, key: str, order: Sequence[str], value: str, late: bool) -> DataFrame:
+    """Readings with a value that arrive after the last one taken of their key or, with ``late``, the others."""
+    rows = batch.where(F.col(value).isNotNull()).join(sensors.select(key, "last_key"), key, "left")
+    is_late = F.coalesce(F.struct(*order) <= F.col("last_key"), F.lit(False))
+    return rows.where(is_late if late else ~is_late).drop("last_key")
+
+
+def late_arrivals(
+    batch: DataFrame, sensors: DataFrame, *, key: str = "sensor_id", order: Sequence[str] = ("seq",), value: str = "value"
+) -> DataFrame:
+    """Rows of a micro-batch that :func:`window_batch` leaves out: late ones and second deliveries."""
+    return _compared(batch, sensors, key, order, value, late=True)
+
+
+def read_late_arrivals(spark: SparkSession, dest: str) -> DataFrame:
+    """All rows set aside by a stream that writes to ``dest``, with the ``batch_id`` that brought them."""
+    return spark.read.parquet(f"{dest.rstrip('/')}/_late")
+
+
 def window_records(numbered: DataFrame, window: int) -> DataFrame:
     """Window records of the full windows of :func:`window_batch` rows (one group holds N readings)."""
     w = collect_windows(numbered.where(F.col("_done")), ["sensor_id"], ["seq", "ts", "value"], window)
@@ -151,34 +165,49 @@ def _previous_state(
             read.schema(pending.schema).parquet(f"{prev}/pending"))
 
 
-def start_parallel_reading_windows(
-    spark: SparkSession, source: str, dest: str, checkpoint: str, window: int = 100, *,
-    max_files_per_trigger: int = 1, trigger_once: bool = True,
+def _start_windows(
+    stream: DataFrame, dest: str, checkpoint: str, window: int, emit: Callable[[DataFrame, int], None], trigger_once: bool,
+    *, dedupe: Sequence[str] | None = ("seq",), key: str = "sensor_id", order: Sequence[str] = ("seq",),
+    payload: Sequence[str] = ("seq", "ts", "value"),
 ) -> StreamingQuery:
-    """Emit each sensor's window records as its readings arrive, numbering in parallel.
-
-    Window records go to ``dest/batch_id=K``; read them with
-    ``spark.read.parquet(dest)``.
-    """
+    """Number every micro-batch of ``stream``, give the rows to ``emit`` and carry the state on."""
     check_window(window)
-    stream = read_parquet_stream(spark, source, READINGS_SCHEMA, max_files_per_trigger)
-
     checked: list = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sensors, pending = _previous_state(batch, checkpoint, batch_id, window, checked)
-        numbered, next_sensors, next_pending = window_batch(batch, sensors, pending, window)
-        # Three outputs come from the same numbered rows: number them once.
+        sensors, pending = _previous_state(batch, checkpoint, batch_id, window, checked, key=key, order=order, payload=payload)
+        numbered, next_sensors, next_pending = window_batch(
+            batch, sensors, pending, window, key=key, order=order, payload=payload, dedupe=dedupe
+        )
+        # All outputs come from the same numbered rows: number them once.
         numbered = numbered.persist()
         try:
-            window_records(numbered, window).write.mode("overwrite").parquet(_batch_path(dest, batch_id))
+            emit(numbered, batch_id)
+            late = late_arrivals(batch, sensors, key=key, order=order)
+            late.write.mode("overwrite").parquet(_batch_path(f"{dest.rstrip('/')}/_late", batch_id))
             next_pending.write.mode("overwrite").parquet(f"{state_path(checkpoint, batch_id)}/pending")
             next_sensors.write.mode("overwrite").parquet(f"{state_path(checkpoint, batch_id)}/sensors")
         finally:
             numbered.unpersist()
 
-    q = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _start(q, trigger_once)
+    return _start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger_once)
+
+
+def start_parallel_reading_windows(
+    spark: SparkSession, source: str, dest: str, checkpoint: str, window: int = 100, *,
+    max_files_per_trigger: int = 1, trigger_once: bool = True,
+) -> StreamingQuery:
+    """Emit each sensor's window records as its readings arrive, numbering in parallel.
+
+    Window records go to ``dest/batch_id=K``; read them with
+    ``spark.read.parquet(dest)``.
+    """
+
+    def emit(numbered: DataFrame, batch_id: int) -> None:
+        window_records(numbered, window).write.mode("overwrite").parquet(_batch_path(dest, batch_id))
+
+    stream = read_parquet_stream(spark, source, READINGS_SCHEMA, max_files_per_trigger)
+    return _start_windows(stream, dest, checkpoint, window, emit, trigger_once)
 
 
 def start_parallel_reading_points(
@@ -191,32 +220,19 @@ def start_parallel_reading_points(
     ``dest/lines/batch_id=K`` their gzip line protocol.  Every output of a replayed batch is
     overwritten with the same data.
     """
-    check_window(window)
     check_method(method)
-    stream = read_parquet_stream(spark, source, READINGS_SCHEMA, max_files_per_trigger)
-
-    checked: list = []
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        sensors, pending = _previous_state(batch, checkpoint, batch_id, window, checked)
-        numbered, next_sensors, next_pending = window_batch(batch, sensors, pending, window)
-        numbered = numbered.persist()
-        try:
-            full = numbered.where(F.col("_done")).drop("_done", "_m", "_base")
-            scored = describe_rows(full, ["sensor_id"], ["seq", "ts", "value"], window)
-            scored = scored.withColumn("anomaly_score", score(method))
-            pts = P.to_points(scored, "sensor_id", epoch_millis(F.col("ts")), keep=("seq", "sensor_id", "window_id"))
-            path = _batch_path(f"{dest}/points", batch_id)
-            pts.write.mode("overwrite").parquet(path)
-            write_line_protocol(s.read.parquet(path), _batch_path(f"{dest}/lines", batch_id))
-            next_pending.write.mode("overwrite").parquet(f"{state_path(checkpoint, batch_id)}/pending")
-            next_sensors.write.mode("overwrite").parquet(f"{state_path(checkpoint, batch_id)}/sensors")
-        finally:
-            numbered.unpersist()
+    def emit(numbered: DataFrame, batch_id: int) -> None:
+        full = numbered.where(F.col("_done")).drop("_done", "_m", "_base")
+        scored = describe_rows(full, ["sensor_id"], ["seq", "ts", "value"], window)
+        scored = scored.withColumn("anomaly_score", score(method))
+        pts = P.to_points(scored, "sensor_id", epoch_millis(F.col("ts")), keep=("seq", "sensor_id", "window_id"))
+        path = _batch_path(f"{dest}/points", batch_id)
+        pts.write.mode("overwrite").parquet(path)
+        write_line_protocol(numbered.sparkSession.read.parquet(path), _batch_path(f"{dest}/lines", batch_id))
 
-    q = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _start(q, trigger_once)
+    stream = read_parquet_stream(spark, source, READINGS_SCHEMA, max_files_per_trigger)
+    return _start_windows(stream, dest, checkpoint, window, emit, trigger_once)
 
 
 def start_parallel_event_scores(
@@ -230,26 +246,15 @@ def start_parallel_event_scores(
     equal in every column count once.  Scored rows of micro-batch K go to
     ``target/batch_id=K``, tagged with the ``run`` that emitted them.
     """
-    check_window(window)
     check_method(method)
-    stream = read_parquet_stream(spark, source, schema, max_files_per_trigger).where(F.col(key).isNotNull())
-    cols = {"key": key, "order": EVENT_ORDER, "payload": EVENT_ORDER}
-
-    checked: list = []
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sensors, pending = _previous_state(batch, checkpoint, batch_id, window, checked, **cols)
-        numbered, next_sensors, next_pending = window_batch(batch, sensors, pending, window, dedupe=None, **cols)
-        numbered = numbered.persist()
-        try:
-            full = numbered.where(F.col("_done")).drop("_done", "_m", "_base")
-            scored = describe_rows(full, [key], EVENT_ORDER, window).withColumn("anomaly_score", score(method))
-            scored = scored.drop("q1", "q3", "iqr", "pos").withColumn("run", F.lit(run))
-            scored.write.mode("overwrite").parquet(_batch_path(target, batch_id))
-            next_pending.write.mode("overwrite").parquet(f"{state_path(checkpoint, batch_id)}/pending")
-            next_sensors.write.mode("overwrite").parquet(f"{state_path(checkpoint, batch_id)}/sensors")
-        finally:
-            numbered.unpersist()
+    def emit(numbered: DataFrame, batch_id: int) -> None:
+        full = numbered.where(F.col("_done")).drop("_done", "_m", "_base")
+        scored = describe_rows(full, [key], EVENT_ORDER, window).withColumn("anomaly_score", score(method))
+        scored = scored.drop("q1", "q3", "iqr", "pos").withColumn("run", F.lit(run))
+        scored.write.mode("overwrite").parquet(_batch_path(target, batch_id))
 
-    q = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _start(q, trigger_once)
+    stream = read_parquet_stream(spark, source, schema, max_files_per_trigger).where(F.col(key).isNotNull())
+    return _start_windows(
+        stream, target, checkpoint, window, emit, trigger_once, dedupe=None, key=key, order=EVENT_ORDER, payload=EVENT_ORDER
+    )

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from fencepost.functions.csvfields import split_fields, strip_cr
 from fencepost.functions.timestamps import parse_compat_utc, parse_iso_utc, utc_day
-from fencepost.plans.csv_jobs import csv_to_points
+from fencepost.plans.csv_jobs import export_files_to_points
 from fencepost.plans.options import check_options, validate_options
 from fencepost.plans.sinks import read_manifest
-from fencepost.sources.wide_csv import read_export_lines
 
 
 def column(spark, values, expression):
@@ -60,7 +59,10 @@ def test_export_job_reads_nested_folders_and_counts_skipped_points(spark, tmp_pa
         (tmp_path / "exports" / site).mkdir(parents=True)
         rows = [f"2026-02-01T00:00:{i:02}Z,{'NaN' if i in (3, 9) else i}" for i in range(10)]
         (tmp_path / "exports" / site / "log.csv").write_text("\n".join(["time,s", *rows]))
-    points = csv_to_points(read_export_lines(spark, str(tmp_path / "exports")), str(tmp_path / "out"), window="4", method="tukey")
+    points = export_files_to_points(spark, str(tmp_path / "exports"), str(tmp_path / "out"), window="4", method="tukey")
     assert points.count() == 14  # two full windows per file, the second NaN is withheld with the tail
     manifest = read_manifest(spark, f"{tmp_path}/out/lines")
     assert (manifest["written"], manifest["skipped_non_finite"]) == (14, 2)
+    assert sorted(r.file_name for r in points.select("file_name").distinct().collect()) == ["a/x/log.csv", "b/log.csv"]
+    with pytest.raises(ValueError, match="input"):
+        export_files_to_points(spark, None, str(tmp_path / "out"))

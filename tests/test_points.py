@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from fencepost.operators import points as P
-from fencepost.plans.sinks import read_line_protocol, read_manifest, write_line_protocol
+from fencepost.plans.sinks import read_line_protocol, read_manifest, read_write_batches, write_line_protocol
 
 
 def _points(spark, rows):
@@ -34,13 +34,26 @@ def test_non_finite_values_are_skipped_and_counted(spark, tmp_path):
     report = write_line_protocol(pts, out)
     assert report == {"precision": "ms", "written": 2500, "skipped_non_finite": 2, "batch_size": 1000}
     assert read_manifest(spark, out)["written"] == 2500
-    files = glob.glob(os.path.join(out, "*.gz"))
-    sizes = sorted(len(gzip.open(f, "rt").read().splitlines()) for f in files)
+    sizes = [r["count"] for r in read_write_batches(spark, out).groupBy("file", "batch").count().collect()]
     assert sum(sizes) == 2500 and max(sizes) <= 1000
     back = sorted(r.line for r in read_line_protocol(spark, out).collect())
     assert back == sorted(r.line for r in P.with_lines(pts).collect())
 
 
+def test_a_file_holds_many_write_batches(spark, tmp_path):
+    pts = _points(spark, [(1, 0.5, float(i), i) for i in range(2500)]).withColumn("site", F.col("time_ms") % 2)
+    out = str(tmp_path / "lines")
+    write_line_protocol(pts.repartition(8), out, partition_by="site")
+    files = glob.glob(os.path.join(out, "site=*", "*.gz"))
+    assert len(files) == 2
+    batches = {(r.file, r.batch): r["count"] for r in read_write_batches(spark, out).groupBy("file", "batch").count().collect()}
+    assert sorted(batches.values()) == [250, 250, 1000, 1000]
+    for file in files:
+        lines = gzip.open(file, "rt").read().splitlines()
+        second = read_write_batches(spark, out).where(F.col("file").endswith(os.path.relpath(file, out)) & (F.col("batch") == 1))
+        assert sorted(r.line for r in second.collect()) == sorted(lines[1000:])
+
+
 def test_tag_escaping(spark):
     df = spark.createDataFrame([("a b,c=d",)], "s string")
     assert df.select(P.escape_tag(F.col("s"))).first()[0] == "a\\ b\\,c\\=d"
