@@ -99,3 +99,8 @@ def epoch_millis(col: Column, ntz: bool = False) -> Column:
 def utc_day(col: Column) -> Column:
     """The UTC date of an instant, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(col) / F.lit(86400)).cast("int"))
+
+
+def utc_hour(col: Column) -> Column:
+    """The start of the UTC hour that holds an instant, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(col) / F.lit(3600)) * F.lit(3600))

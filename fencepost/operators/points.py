@@ -172,3 +172,24 @@ def rescored_points(parsed: DataFrame) -> DataFrame:
     return out.withColumn("n_scores", F.size("scores").cast("bigint")).where(F.col("n_scores") >= 2).select(
         *keys, "n_scores", "scores", "latest_score"
     )
+
+
+def daily_points(parsed: DataFrame) -> DataFrame:
+    """Per series (measurement, sensor) and UTC day: count, range, mean and last value, and counts per score.
+
+    Of the writes for one time only the last counts, whatever its score, so replayed, overwritten and
+    rescored points count once.
+    """
+    last = F.max_by(F.struct("value", "score_tag"), "write_id").alias("_l")
+    points = parsed.where(F.col("ok")).groupBy("measurement", "sensor_tag", "time_ms").agg(last)
+    day = F.date_from_unix_date(F.floor(F.col("time_ms") / F.lit(86_400_000)).cast("int")).alias("day")
+    value, tag = F.col("_l.value"), F.col("_l.score_tag")
+    scores = {"low": "0.0", "normal": "0.5", "high": "1.0", "unscorable": "-1.0"}
+    return points.groupBy("measurement", "sensor_tag", day).agg(
+        F.count(F.lit(1)).alias("n_points"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        F.avg(value).alias("mean_value"),
+        F.max_by(value, "time_ms").alias("last_value"),
+        *[F.count_if(tag == text).alias(f"n_{name}") for name, text in scores.items()],
+    )

@@ -140,10 +140,12 @@ def ingest_summary(readings: DataFrame, rejects: DataFrame, lines: DataFrame) ->
 def ingest(lines: DataFrame, destination: str, mode: str = "iso") -> DataFrame:
     """Write the readings table and the rejects quarantine under ``destination``; return the summary.
 
-    Both tables are written once and read back, so the summary and any
-    later job start from stored data rather than re-parsing the exports.
+    Lines are parsed once, into a table of their own (``parsed``). All that
+    follows, the summary included, starts from stored tables.
     """
     spark = lines.sparkSession
+    W.parse_lines(lines, mode).write.mode("overwrite").parquet(f"{destination}/parsed")
+    lines = spark.read.parquet(f"{destination}/parsed")
     W.load_readings(lines, mode).write.mode("overwrite").parquet(f"{destination}/readings")
     W.rejected_records(lines, mode).write.mode("overwrite").parquet(f"{destination}/rejects")
     readings = spark.read.parquet(f"{destination}/readings")
@@ -168,6 +170,25 @@ def export_files_to_points(spark: SparkSession, source: str, destination: str, *
     return csv_to_points(lines, destination, **options)
 
 
+def export_files_report(spark: SparkSession, source: str, destination: str, **options) -> DataFrame:
+    """:func:`export_files_to_points`, and what became of the readings of every file.
+
+    ``n_readings`` are ``n_pending`` in open last windows, ``n_skipped`` with values that line protocol
+    can't carry, and ``n_written`` points, which are counted by score.
+    """
+    export_files_to_points(spark, source, destination, **options)
+    parsed, readings, rejects, points = (
+        spark.read.parquet(f"{destination}/{name}") for name in ("parsed", "readings", "rejects", "points")
+    )
+    ok, tag = P.is_writable(F.col("value")), F.col("score_tag")
+    scores = {"low": "0.0", "normal": "0.5", "high": "1.0", "unscorable": "-1.0"}
+    counts = {"n_skipped": ~ok, "n_written": ok} | {f"n_{name}": ok & (tag == text) for name, text in scores.items()}
+    per_file = points.groupBy("file_name").agg(*[F.count_if(which).alias(name) for name, which in counts.items()])
+    out = ingest_summary(readings, rejects, parsed).join(per_file, "file_name", "left").na.fill(0, list(counts))
+    pending = F.col("n_readings") - F.col("n_skipped") - F.col("n_written")
+    return out.select("file_name", "n_lines", "n_readings", pending.alias("n_pending"), *counts)
+
+
 def csv_to_points(
     lines: DataFrame,
     destination: str,

@@ -76,3 +76,14 @@ RESCORED_POINTS_SQL = _PARSED + """
 SELECT measurement, sensor_tag, time_ms, count(DISTINCT score_tag) AS n_scores,
        list_sort(list(DISTINCT score_tag)) AS scores, arg_max(score_tag, write_id) AS latest_score
 FROM parsed WHERE ok GROUP BY measurement, sensor_tag, time_ms HAVING count(DISTINCT score_tag) >= 2"""
+
+DAILY_POINTS_SQL = _PARSED + """
+, last AS (
+  SELECT measurement, sensor_tag, time_ms, arg_max(value, write_id) AS v, arg_max(score_tag, write_id) AS s
+  FROM parsed WHERE ok GROUP BY ALL
+)
+SELECT measurement, sensor_tag, (DATE '1970-01-01' + (time_ms // 86400000)::INTEGER)::DATE AS day, count(*) AS n_points,
+       min(v) AS min_value, max(v) AS max_value, avg(v) AS mean_value, arg_max(v, time_ms) AS last_value,
+       count(*) FILTER (WHERE s = '0.0') AS n_low, count(*) FILTER (WHERE s = '0.5') AS n_normal,
+       count(*) FILTER (WHERE s = '1.0') AS n_high, count(*) FILTER (WHERE s = '-1.0') AS n_unscorable
+FROM last GROUP BY ALL"""

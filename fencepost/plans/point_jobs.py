@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fencepost.operators import points as P
+from fencepost.session import work_dir
 from fencepost.sources.tables import read_table
 
 
@@ -42,3 +43,10 @@ def point_replays(spark: SparkSession, tables: str) -> DataFrame:
 def rescored_points(spark: SparkSession, tables: str) -> DataFrame:
     """Readings held under more than one score tag."""
     return P.rescored_points(_parsed(spark, tables))
+
+
+def downsample_points(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily value range, mean and score counts per series of the store, written as a table for long-term keeping."""
+    path = work_dir(spark, "daily-points") + "/daily"
+    P.daily_points(_parsed(spark, tables)).write.parquet(path)
+    return spark.read.parquet(path)

@@ -510,3 +510,58 @@ def window_size_scores(spark: SparkSession, tables: str, windows: tuple[int, ...
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("sensor_id", "window", "m.method", "n_scored", "m.n_low", "m.n_normal", "m.n_high", "m.n_unscorable")
+
+
+def fence_calibration(spark: SparkSession, tables: str, window: int = N) -> DataFrame:
+    """Per sensor, Tukey multipliers that leave at most 50, 10 and 1 in 1,000 readings outside the fences.
+
+    A reading's distance is the multiplier at which it comes to lie on a fence. Equal distances are counted
+    first; how many lie further out is summed over ranges of distances and then within each range, so
+    the exact limits are found without sorting a sensor's readings in one task.
+    """
+    flat = reading_window_rows(_readings(spark, tables), window)
+    value, q1, q3, iqr = (F.col(c) for c in ("value", "q1", "q3", "iqr"))
+    finite = lambda c: ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+    flat = flat.where(finite(value) & finite(iqr) & (iqr != 0))
+    distance = F.greatest((value - q3) / iqr, (q1 - value) / iqr)
+    # no distance is below -0.5
+    span = F.floor(F.least(F.log2(F.col("distance") + 2), F.lit(1100.0)) * 4096).cast("int")
+    counted = flat.groupBy("sensor_id", distance.alias("distance")).agg(F.count(F.lit(1)).alias("n_equal"))
+    counted = counted.withColumn("span", span)
+    further = lambda *keys: Window.partitionBy("sensor_id", *keys[:-1]).orderBy(F.desc(keys[-1])).rowsBetween(Window.unboundedPreceding, -1)
+    spans = counted.groupBy("sensor_id", "span").agg(F.sum("n_equal").alias("_n"))
+    spans = spans.select(
+        "sensor_id", "span", F.coalesce(F.sum("_n").over(further("span")), F.lit(0)).alias("_beyond"),
+        F.sum("_n").over(Window.partitionBy("sensor_id")).alias("n"),
+    )
+    within = F.coalesce(F.sum("n_equal").over(further("span", "distance")), F.lit(0))
+    placed = counted.join(spans, ["sensor_id", "span"]).withColumn("outside", F.col("_beyond") + within)
+    limit = lambda share: F.min(F.when(F.col("outside") * 1000 <= F.col("n") * share, F.col("distance"))).alias(f"k_{share}")
+    return placed.groupBy("sensor_id").agg(F.max("n").alias("n"), limit(50), limit(10), limit(1))
+
+
+def method_switch_changes(spark: SparkSession, tables: str, window: int = N) -> DataFrame:
+    """What to delete from and write to a store filled by the default method, to make it one of Tukey's method.
+
+    The score is part of a point's identity, so writing new scores alone would leave the old points behind.
+    The points to write are also written as line protocol, those to delete as a table.
+    """
+    flat = reading_window_rows(_readings(spark, tables), window).where(P.is_writable(F.col("value")))
+    old, new = P.score_tag(score("default")), P.score_tag(score("tukey"))
+    seq = F.col("seq")
+    entry = lambda tag, old_seq, new_seq: F.struct(tag.alias("score_tag"), old_seq.cast("bigint").alias("old_seq"), new_seq.cast("bigint").alias("new_seq"))
+    none = F.lit(None)
+    entries = F.when(old == new, F.array(entry(old, seq, seq))).otherwise(F.array(entry(old, seq, none), entry(new, none, seq)))
+    points = flat.select(F.col("sensor_id").cast("string").alias("sensor_tag"), epoch_millis_col(F.col("ts")).alias("time_ms"), "value", F.explode(entries).alias("e"))
+    stores = points.groupBy("sensor_tag", "e.score_tag", "time_ms").agg(
+        F.max_by("value", "e.old_seq").alias("old"), F.max_by("value", "e.new_seq").alias("value")
+    )
+    action = F.when(F.col("value").isNull(), "delete").when(F.col("old").isNull() | (F.col("old") != F.col("value")), "write")
+    changes = stores.select("sensor_tag", "score_tag", "time_ms", action.alias("action"), "value").where("action is not null")
+    dest = work_dir(spark, "method-switch")
+    changes.write.parquet(f"{dest}/changes")
+    stored = spark.read.parquet(f"{dest}/changes")
+    stored.where("action = 'delete'").write.parquet(f"{dest}/deletes")
+    written = stored.where("action = 'write'").withColumn("measurement", F.lit(P.MEASUREMENT))
+    write_line_protocol(written, f"{dest}/lines")
+    return stored

@@ -217,3 +217,44 @@ def _window_size_scores(window: int) -> str:
 
 
 WINDOW_SIZE_SCORES_SQL = " UNION ALL ".join(_window_size_scores(w) for w in (25, 50, 100, 200, 400))
+
+SITE_OUTLIER_HOURS_SQL = _TUKEY + """
+, carried AS (
+  SELECT sc.seq, sc.sensor_id, sc.ts, sc.anomaly_score, c.logger, c.sensor_id AS held
+  FROM sc JOIN sensor_channels c ON c.wired_at <= sc.ts
+  QUALIFY row_number() OVER (PARTITION BY sc.seq, c.logger, c.position ORDER BY c.wired_at DESC, c.channel_id DESC) = 1
+), s AS (
+  SELECT DISTINCT seq, sensor_id, ts, anomaly_score, split_part(logger, '/', 1) AS site FROM carried WHERE held = sensor_id
+), h AS (
+  SELECT site, date_trunc('hour', ts) AS hour, count(*) AS n_readings, count(DISTINCT sensor_id) AS n_sensors,
+         count(DISTINCT sensor_id) FILTER (WHERE anomaly_score = 1) AS n_sensors_high FROM s GROUP BY ALL
+)
+SELECT *, n_sensors_high / n_sensors AS share_high FROM h"""
+
+FENCE_CALIBRATION_SQL = _WINDOWS + """
+, d AS (
+  SELECT sensor_id, greatest((value - q3) / iqr, (q1 - value) / iqr) AS k FROM fs
+  WHERE isfinite(value) AND isfinite(iqr) AND iqr <> 0
+), ranked AS (
+  SELECT sensor_id, k, rank() OVER (PARTITION BY sensor_id ORDER BY k DESC) - 1 AS outside,
+         count(*) OVER (PARTITION BY sensor_id) AS n FROM d
+)
+SELECT sensor_id, any_value(n) AS n, min(k) FILTER (WHERE outside * 1000 <= n * 50) AS k_50,
+       min(k) FILTER (WHERE outside * 1000 <= n * 10) AS k_10, min(k) FILTER (WHERE outside * 1000 <= n) AS k_1
+FROM ranked GROUP BY sensor_id"""
+
+
+def _store(score: str) -> str:
+    return f"""
+  SELECT sensor_id::VARCHAR AS sensor_tag, epoch_ms(ts) AS time_ms, arg_max(value, seq) AS value,
+    CASE {score} WHEN 0 THEN '0.0' WHEN 0.5 THEN '0.5' WHEN 1 THEN '1.0' ELSE '-1.0' END AS score_tag
+  FROM fs WHERE isfinite(value) GROUP BY ALL"""
+
+
+METHOD_SWITCH_CHANGES_SQL = _WINDOWS + f"""
+, o AS ({_store(DEFAULT_SCORE)}
+), t AS ({_store(TUKEY_SCORE)}
+)
+SELECT sensor_tag, score_tag, time_ms, CASE WHEN t.value IS NULL THEN 'delete' ELSE 'write' END AS action, t.value
+FROM o FULL JOIN t USING (sensor_tag, score_tag, time_ms)
+WHERE o.value IS NULL OR t.value IS NULL OR o.value <> t.value"""

@@ -15,6 +15,7 @@ POINT_LOG_SCHEMA = "write_id bigint, batch_id bigint, received_at timestamp, lin
 DETECTOR_RUNS_SCHEMA = (
     "run_id bigint, submitted_at timestamp, input_path string, dbname string, window_arg string, method_arg string"
 )
+CHANNELS_SCHEMA = "channel_id bigint, logger string, position int, sensor_id bigint, wired_at timestamp"
 EVENTS_SCHEMA = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
 
 SCHEMAS = {
@@ -22,6 +23,7 @@ SCHEMAS = {
     "csv_lines": CSV_LINES_SCHEMA,
     "point_log": POINT_LOG_SCHEMA,
     "detector_runs": DETECTOR_RUNS_SCHEMA,
+    "sensor_channels": CHANNELS_SCHEMA,
     "events": EVENTS_SCHEMA,
 }
 

@@ -86,13 +86,23 @@ def drop_short_rows(lines: DataFrame) -> DataFrame:
     return s.where(F.size("fields") >= 2).select("file_name", "line_no", F.col("text").alias("line"))
 
 
-def with_timestamps(lines: DataFrame, mode: str = "iso") -> DataFrame:
-    """Data lines with ``ts_text`` (field 0) and ``ts`` parsed in ``mode``."""
-    s = split_lines(lines)
+def parse_lines(lines: DataFrame, mode: str = "iso") -> DataFrame:
+    """Every line, headers included, with its fields, ``ts_text`` (field 0) and ``ts`` parsed in ``mode``.
+
+    A job that needs readings and rejects stores this frame and passes it on in place of the lines, so that
+    no line is parsed twice.
+    """
+    s = split_lines(lines, include_header=True)
     ts_text = F.col("fields")[0]
     return s.withColumn("ts_text", ts_text).withColumn("ts", parse_export_timestamp(ts_text, mode))
 
 
+def with_timestamps(lines: DataFrame, mode: str = "iso") -> DataFrame:
+    """Data lines of :func:`parse_lines`; lines that come from there are not parsed again."""
+    data = lines.where(F.col("line_no") > 0)
+    return data if "fields" in data.columns else parse_lines(data, mode)
+
+
 def drop_bad_timestamps(lines: DataFrame, mode: str = "iso") -> DataFrame:
     """Kept lines (two fields or more) whose timestamp parses; the line's other cells go with it."""
     t = with_timestamps(lines, mode)

@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fencepost.functions.timestamps import epoch_millis
 from fencepost.operators import points as P
-from fencepost.operators.scoring import check_method, describe_rows, score
+from fencepost.operators.scoring import check_method, describe_rows, describe_windows, score
 from fencepost.operators.sequence import check_window, number_series
 from fencepost.operators.windows import collect_windows
 from fencepost.plans.sinks import write_line_protocol
@@ -235,6 +235,45 @@ def start_parallel_reading_points(
     return _start_windows(stream, dest, checkpoint, window, emit, trigger_once)
 
 
+#: Per sensor: its last full window, that window's quartiles, and how many later readings have arrived.
+FENCES_SCHEMA = "sensor_id bigint, window_id bigint, q1 double, q3 double, tail bigint"
+
+
+def start_arrival_scores(
+    spark: SparkSession, source: str, dest: str, checkpoint: str, window: int = 100, method: str = "tukey", *,
+    max_files_per_trigger: int = 1, trigger_once: bool = True,
+) -> StreamingQuery:
+    """Score each reading in the micro-batch that brings it, against its sensor's last full window before its own.
+
+    Readings of a sensor's first window have nothing to be compared with and give no row.  Scores go to
+    ``dest/batch_id=K``.  The last full window of every sensor is kept with the other state.
+    """
+    check_method(method)
+
+    def emit(numbered: DataFrame, batch_id: int) -> None:
+        session = numbered.sparkSession
+        last = session.createDataFrame([], FENCES_SCHEMA)
+        if batch_id:
+            last = session.read.schema(FENCES_SCHEMA).parquet(f"{state_path(checkpoint, batch_id - 1)}/fences")
+        full = numbered.where(F.col("_done")).select("sensor_id", "window_id", "pos", "value")
+        known = describe_windows(full, ["sensor_id"], window).select("sensor_id", "window_id", "q1", "q3")
+        known = known.unionByName(last.drop("tail"))
+        # The tail in front of the batch was scored when it arrived.
+        rows = numbered.join(last.select("sensor_id", "tail"), "sensor_id", "left")
+        rows = rows.where(F.col("pos") >= F.coalesce("tail", F.lit(0))).select("seq", "sensor_id", "window_id", "ts", "value")
+        scored = rows.join(known.withColumn("window_id", F.col("window_id") + 1), ["sensor_id", "window_id"])
+        scored = scored.withColumn("anomaly_score", score(method, iqr=F.col("q3") - F.col("q1")))
+        scored = scored.select("seq", "sensor_id", "window_id", "ts", "value", "q1", "q3", "anomaly_score")
+        scored.write.mode("overwrite").parquet(_batch_path(dest, batch_id))
+        latest = known.groupBy("sensor_id").agg(F.max(F.struct("window_id", "q1", "q3")).alias("w"))
+        tails = numbered.where(~F.col("_done")).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("tail"))
+        fences = latest.join(tails, "sensor_id", "left").select("sensor_id", "w.*", F.coalesce("tail", F.lit(0)).alias("tail"))
+        fences.write.mode("overwrite").parquet(f"{state_path(checkpoint, batch_id)}/fences")
+
+    stream = read_parquet_stream(spark, source, READINGS_SCHEMA, max_files_per_trigger)
+    return _start_windows(stream, dest, checkpoint, window, emit, trigger_once)
+
+
 def start_parallel_event_scores(
     spark: SparkSession, source: str, target: str, checkpoint: str, schema: str, *, key: str = "event_type",
     window: int = 100, method: str = "tukey", run: int = 1, max_files_per_trigger: int = 1,

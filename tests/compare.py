@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("readings", "csv_lines", "point_log", "detector_runs", "events")
+TABLES = ("readings", "csv_lines", "point_log", "detector_runs", "events", "sensor_channels")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
@@ -27,9 +27,7 @@ def _norm(x):
     if isinstance(x, float):
         if math.isnan(x):
             return "NaN"
-        if math.isinf(x):
-            return x
-        return float(f"{x:.12g}")
+        return x
     if isinstance(x, pd.Timestamp):
         x = x.to_pydatetime()
     if isinstance(x, dt.datetime):
@@ -50,8 +48,23 @@ def _norm(x):
     return x
 
 
+def _close(a, b) -> bool:
+    """Equal, or floats that differ in the order of their sums alone."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_close, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-12)
+    return a == b
+
+
+def _rounded(x):
+    if isinstance(x, tuple):
+        return tuple(map(_rounded, x))
+    return float(f"{x:.12g}") if isinstance(x, float) else x
+
+
 def rows(records) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in records), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in records), key=lambda r: repr(_rounded(r)))
 
 
 def spark_rows(df, columns):
@@ -69,5 +82,5 @@ def assert_same(df, con, sql):
     cols = df.columns
     a, b = spark_rows(df, cols), duck_rows(con, sql, cols)
     assert len(a) == len(b), f"row counts differ: spark {len(a)}, reference {len(b)}"
-    diff = [(x, y) for x, y in zip(a, b) if x != y]
+    diff = [(x, y) for x, y in zip(a, b) if not _close(x, y)]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"

@@ -10,6 +10,7 @@ from fencepost.plans import point_jobs as P
 from fencepost.plans import readings_jobs as R
 from fencepost.plans import readings_sql as S
 from fencepost.plans import run_jobs as RJ
+from fencepost.plans import site_jobs as SJ
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -43,10 +44,14 @@ CASES = {
     "stuck_sensor_runs": (R.stuck_sensor_runs, S.STUCK_SENSOR_RUNS_SQL),
     "device_clock_faults": (R.device_clock_faults, S.DEVICE_CLOCK_FAULTS_SQL),
     "window_size_scores": (R.window_size_scores, S.WINDOW_SIZE_SCORES_SQL),
+    "fence_calibration": (R.fence_calibration, S.FENCE_CALIBRATION_SQL),
+    "method_switch_changes": (R.method_switch_changes, S.METHOD_SWITCH_CHANGES_SQL),
+    "site_outlier_hours": (SJ.site_outlier_hours, S.SITE_OUTLIER_HOURS_SQL),
     "detect_anomalies_events": (E.detect_anomalies_events, S.DETECT_ANOMALIES_EVENTS_SQL),
     "detect_anomalies_events_default": (E.detect_anomalies_events_default, S.DETECT_ANOMALIES_EVENTS_DEFAULT_SQL),
     "score_tukey_events_n7": (E.score_tukey_events_n7, S.SCORE_TUKEY_EVENTS_N7_SQL),
     "user_windows_events_n7": (E.user_windows_events_n7, S.USER_WINDOWS_EVENTS_N7_SQL),
+    "downsample_points": (P.downsample_points, O.DAILY_POINTS_SQL),
     "point_replays": (P.point_replays, O.POINT_REPLAYS_SQL),
     "parse_point_lines": (P.parse_point_lines, O.PARSE_POINT_LINES_SQL),
     "latest_points": (P.latest_points, O.LATEST_POINTS_SQL),
