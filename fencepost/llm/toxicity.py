@@ -4,8 +4,8 @@ Labelled documents give each word, and each stem of four letters, a log-odds rat
 clean documents under a Dirichlet prior that follows the corpus; only what the evidence leaves of it
 counts. All other words lower a passage's score a little. A linear-time scan finds every passage whose
 score can't be raised by longer or shorter limits. How high such scores come by chance in a text of a
-given length follows an extreme-value distribution; a document's score is that significance, scaled to
-a probability on the labelled documents.
+given length follows an extreme-value distribution, and so does the sum of the best ones. A document's
+score is the significance of its best passages together, scaled to a probability on the labelled documents.
 """
 
 from __future__ import annotations
@@ -29,8 +29,10 @@ STEM = 4
 COST = 0.15
 #: Weight of the prior as a share of the corpus counts, and how many standard errors log-odds must exceed to count.
 PRIOR, CAUTION = 0.1, 2.5
-#: Passages less likely by chance than this are reported.
+#: Passages less likely by chance than this, alone or together, are reported.
 SIGNIFICANT = 0.05
+#: A higher significance counts as this one: chance is ruled out, and single extreme texts would bend the scale to a probability.
+CERTAIN = 30.0
 SCHEMA = "doc_id long, score double, passages array<struct<start: int, end: int, score: double>>"
 
 
@@ -87,14 +89,29 @@ class Model:
     offset: float = 0.0
 
     def passages(self, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
-        """The significance of the best passage (-log of how many as good are expected by chance; 0 if there is none), and all passages."""
+        """The significance of a text's best passages together, and the significant passages (first, last, score).
+
+        Significance is -log of how many as good are expected by chance, 0 without passages. It is that of the
+        one best passage or of the sum of the best two, three and so on, whichever is highest.
+        """
         words, get = WORD.findall((text or "").lower()), self.scores.get
         hits = [(i, score) for i, word in enumerate(words) if (score := get(word) or get(f"{word[:STEM]}*") or 0.0)]
         found = segments(hits)
         if not found:
             return 0.0, found
-        best = max(score for *_, score in found)
-        return self.rate * best - math.log(self.size * max(1, len(words))), found
+        chance = math.log(self.size * max(1, len(words)))
+        alone = sorted((self.rate * score - chance for *_, score in found), reverse=True)
+        significance, total, needed = alone[0], 0.0, -math.log(SIGNIFICANT)
+        least = needed
+        for others, value in enumerate(alone):
+            if value <= 0:
+                break
+            total += value
+            together = total - others * math.log(max(total, others)) + math.lgamma(others + 1) + math.lgamma(others + 2)
+            if together > significance:
+                significance, least = together, min(needed, value)
+        reported = [p for p in found if self.rate * p[2] - chance >= least] if significance >= needed else []
+        return min(significance, CERTAIN), reported
 
     def probability(self, significance: float) -> float:
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, self.slope * significance + self.offset))))
@@ -167,7 +184,9 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 20_000) -> Mode
     words_per_document = max(1.0, rows.where("toxic = 0").agg(F.avg(F.size(F.split("text", " ")))).first()[0] or 1.0)
     by_chance = (numbers[use, 1] + PRIOR * numbers[use].sum(1)) / (n_clean * words_per_document)
     model.rate = chance_rate(odds[use], by_chance / max(1.0, 2 * by_chance.sum()))
-    model.size = float(by_chance.sum())
+    # no score is expected more often than size and rate say
+    order = np.argsort(-odds[use])
+    model.size = float((np.cumsum(by_chance[order]) * np.exp(model.rate * odds[use][order])).max())
     values = np.array([(r.value, r.toxic) for r in rows.mapInArrow(measure, "value double, toxic int").collect()])
     model.slope, model.offset = fit_probability(values[:, 0], values[:, 1])
     return model
@@ -188,8 +207,7 @@ def score_toxicity(documents: DataFrame, model: Model) -> DataFrame:
             for text in batch["text"].to_pylist():
                 significance, found = model.passages(text)
                 scores.append(model.probability(significance))
-                least = 0.0 if not found else model.rate * max(s for *_, s in found) - significance - math.log(SIGNIFICANT)
-                passages.append([{"start": a, "end": b + 1, "score": s} for a, b, s in found if model.rate * s >= least])
+                passages.append([{"start": a, "end": b + 1, "score": s} for a, b, s in found])
             yield pa.record_batch([batch["doc_id"], pa.array(scores, pa.float64()), pa.array(passages, kind)], ["doc_id", "score", "passages"])
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(score, SCHEMA)
