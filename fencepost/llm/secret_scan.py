@@ -1,8 +1,9 @@
 """Secrets in texts: known forms by pattern, and further random-looking strings by character models.
 
 Two Markov models of characters, one of secrets and one of ordinary words, give each long string the
-logarithm of how much likelier it is as a secret. Both are trained on labelled samples. Everything runs
-as DataFrame expressions; positions are code points.
+logarithm of how much likelier it is as a secret. Both are trained on labelled samples. Names and paths
+joined to a secret don't count against it: stretches between separators are judged for themselves.
+Everything runs as DataFrame expressions; positions are code points.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 KINDS = ("assign", "access", "hex", "random")
 PATTERNS = {"assign": ASSIGN, "access": "AKIA[A-Z0-9]{16,}", "hex": "(?<![0-9a-f])[0-9a-f]{24,}"}
 LEAST_VALUE = 6
-#: Strings that the models judge.
+#: Strings that the models judge, and their parts, each with the separators before it; the last has those after it too.
 CANDIDATE = "[A-Za-z0-9+/_=-]{16,}"
+PART = "[+/_=-]*[A-Za-z0-9]+(?:[+/_=-]+$)?|.+"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 WIDTH = len(ALPHABET) + 1
 #: Weight of single characters against pairs, as a number of pairs.
@@ -95,9 +97,10 @@ def find_secrets(documents: DataFrame, ratios: list[float], least: float = 8.0)
     """Find secrets in every whole text of `documents` (doc_id, text).
 
     Returns doc_id and spans: start, kind (its place in KINDS), end (excluded) and value, in order. Besides
-    the known forms these are strings of 16 or more characters whose log-likelihood ratio by `ratios` (from
-    `train`) is `least` or more and that overlap no known form. Null texts count as empty; repeated rows each
-    have a row; other columns are ignored.
+    the known forms these are stretches of strings of 16 or more characters that overlap no known form. A
+    stretch is one or more parts between separators whose log-likelihood ratio by `ratios` (from `train`) is
+    `least` or more; it ends before parts that would take as much from it. Null texts count as empty; repeated
+    rows each have a row; other columns are ignored.
     """
     table = F.array(*map(F.lit, ratios))
 
@@ -106,9 +109,47 @@ def find_secrets(documents: DataFrame, ratios: list[float], least: float = 8.0)
         pairs = F.zip_with(F.slice(codes, F.lit(1), F.size(codes) - 1), F.slice(codes, F.lit(2), F.size(codes) - 1), lambda a, b: a * WIDTH + b)
         return F.aggregate(pairs, F.lit(0.0), lambda total, pair: total + F.get(F.col("ratios"), pair))
 
+    def judged(string: Column) -> Column:
+        """Per part of the string its length, that of the separators before it, and the ratios of its own pairs and of those that join it."""
+        parts = F.regexp_extract_all(string.value, F.lit(PART), F.lit(0))
+
+        def part(text: Column, i: Column) -> Column:
+            lead = F.regexp_extract(text, "^[+/_=-]*", 0)
+            own = F.substring(text, F.length(lead) + 1, F.length(text))
+            joint = F.concat(F.coalesce(F.right(F.get(parts, i - 1), F.lit(1)), F.lit("")), lead, F.left(own, F.lit(1)))
+            return F.struct(F.length(text).alias("length"), F.length(lead).alias("lead"), ratio(own).alias("own"), ratio(joint).alias("joint"))
+
+        return F.transform(parts, part)
+
+    def stretches(string: Column) -> Column:
+        """The stretches of a string that are likely secrets, as spans."""
+        none = F.from_json(F.lit("[]"), SPAN)
+        start = F.struct(*(F.lit(0).alias(name) for name in ("at", "begin", "end")), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"), none.alias("found"))
+
+        def closed(done: Column) -> Column:
+            value = F.substring(string.value, done.begin + 1, done.end - done.begin)
+            span = F.struct((string.start + done.begin).alias("start"), string.kind.alias("kind"), (string.start + done.end).alias("end"), value.alias("value"))
+            return F.when(done.best >= least, F.concat(done.found, F.array(span))).otherwise(done.found)
+
+        def step(done: Column, part: Column) -> Column:
+            before, end = done.total + part.joint, done.at + part.length
+            fresh = (before < 0) | (done.best - before >= least)
+            total = F.when(fresh, part.own).otherwise(before + part.own)
+            higher = fresh | (total > done.best)
+            return F.struct(
+                end.alias("at"),
+                F.when(fresh, done.at + part.lead).otherwise(done.begin).alias("begin"),
+                F.when(higher, end).otherwise(done.end).alias("end"),
+                total.alias("total"),
+                F.when(higher, total).otherwise(done.best).alias("best"),
+                F.when(fresh, closed(done)).otherwise(done.found).alias("found"),
+            )
+
+        return F.aggregate(judged(string), start, step, closed)
+
     rows = documents.select(F.col("doc_id").cast("long"), _text().alias("text"))
     found = rows.select("doc_id", known_secrets(F.col("text")).alias("known"), _spans(F.col("text"), "random", CANDIDATE).alias("strings"))
     found = found.withColumn("ratios", F.when(F.size("strings") > 0, table))
     free = lambda s: ~F.exists("known", lambda k: (k.start < s.end) & (s.start < k.end))
-    more = F.filter("strings", lambda s: free(s) & (ratio(s.value) >= least))
+    more = F.flatten(F.transform(F.filter("strings", free), stretches))
     return found.select("doc_id", F.array_sort(F.concat("known", more)).alias("spans"))
