@@ -33,9 +33,9 @@ def sweep_run_configs(spark: SparkSession, tables: str) -> DataFrame:
     fixed in size, so its distinct configurations are collected to build
     the plan.  Numbering does not depend on the window size: it is planned
     once and its exchange reused by every configuration in one query; each
-    window size is cut and its quartiles computed once (large sizes ranked
-    in pieces, never gathered), and both methods are scored from the same
-    windows.
+    window size is cut and its quartiles computed once, and both methods are
+    scored from the same windows.  Sizes come from the submissions and may be
+    of any length, so values are ranked in pieces and no window is gathered.
     """
     runs = validate_options(read_table(spark, tables, "detector_runs")).where(F.col("accepted"))
     configs = sorted({(r["window"], r["method"]) for r in runs.select("window", "method").distinct().collect()})
@@ -43,7 +43,7 @@ def sweep_run_configs(spark: SparkSession, tables: str) -> DataFrame:
     parts = []
     for window in sorted({w for w, _ in configs}):
         methods = sorted({m for w, m in configs if w == window})
-        flat = describe_rows(assign_windows(numbered, window), ["sensor_id"], ["seq", "value"], window)
+        flat = describe_rows(assign_windows(numbered, window), ["sensor_id"], ["seq", "value"], window, ranked=True)
         for method in methods:
             s = score(method)
             counts = flat.agg(

@@ -53,3 +53,12 @@ def test_sweep_counts_equal_direct_scoring(spark, sf0001):
     for (window, method), got in seen.items():
         s = [x.anomaly_score for x in score_readings(readings, window, method).select("anomaly_score").collect()]
         assert got == (len(s), s.count(0.0), s.count(0.5), s.count(1.0), s.count(-1.0))
+
+
+def test_sweep_gathers_no_window(spark, sf0001, monkeypatch):
+    """Submitted sizes may be of any length, so no window may have to fit into one record."""
+    from fencepost.operators import scoring
+    from fencepost.plans.run_jobs import sweep_run_configs
+
+    monkeypatch.setattr(scoring, "collect_windows", None)
+    assert sweep_run_configs(spark, sf0001).count() > 0
