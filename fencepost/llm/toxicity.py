@@ -29,6 +29,8 @@ STEM = 4
 COST = 0.15
 #: Weight of the prior as a share of the corpus counts, and how many standard errors log-odds must exceed to count.
 PRIOR, CAUTION = 0.1, 2.5
+#: Log-odds under this don't count either: common words that are a little likelier in toxic documents would make a passage of every long text.
+LEAST = 2.0
 #: Passages less likely by chance than this, alone or together, are reported.
 SIGNIFICANT = 0.05
 #: A higher significance counts as this one: chance is ruled out, and single extreme texts would bend the scale to a probability.
@@ -51,7 +53,7 @@ def log_odds(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -
     a, b = toxic + prior * share, clean + prior * (1 - share)
     delta = np.log(a / (n_toxic * (1 + PRIOR) - a + 1)) - np.log(b / (n_clean * (1 + PRIOR) - b + 1))
     error = np.sqrt(1 / a + 1 / b)
-    return np.where(delta > CAUTION * error, delta - error, 0.0)
+    return np.where(delta > np.maximum(CAUTION * error, LEAST), delta - error, 0.0)
 
 
 def segments(hits: list[tuple[int, float]]) -> list[tuple[int, int, float]]:
@@ -161,8 +163,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 20_000) -> Mode
             yield pa.record_batch([pa.array(names), *columns], ["feature", "in_toxic", "in_clean"])
 
     counted = rows.mapInArrow(count, "feature string, in_toxic long, in_clean long").groupBy("feature")
-    # only features that most often stand in toxic documents can raise a score
-    counted = counted.agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_clean").alias("in_clean")).where("feature = '' or in_toxic > 2 and in_toxic > in_clean")
+    counted = counted.agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_clean").alias("in_clean")).where("feature = '' or in_toxic > 2")
     found = {r.feature: (r.in_toxic, r.in_clean) for r in counted.collect()}
     n_toxic, n_clean = found.pop("", (0, 0))
     if not (n_toxic and n_clean and found):
