@@ -12,9 +12,11 @@ from fencepost.llm.language_id import identify_languages, train_on
 from fencepost.llm.line_dedup import drop_repeated_lines
 from fencepost.llm.packing import pack_documents
 from fencepost.llm.perspectives import rotate_perspectives
+from fencepost.llm.ranked_search import rank_documents
 from fencepost.llm.secret_scan import KINDS, PATTERNS, find_secrets
 from fencepost.llm.secret_scan import samples as secret_samples
 from fencepost.llm.secret_scan import train as train_secrets
+from fencepost.llm.sketch_dedup import near_copies
 from fencepost.llm.token_store import read_token_store, write_token_store
 from fencepost.llm.toxicity import score_toxicity, train
 from fencepost.session import work_dir
@@ -50,6 +52,16 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar_texts(read_table(spark, tables_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.85 or more between their three-word shingles."""
+    return near_copies(read_table(spark, tables_dir, "documents"))
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that rank highest for each benchmark item, by the words they share."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
 def fold(parts: int) -> Column:
     """A document's share of a split into `parts`, by the CRC-32 of its doc_id as text."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts

@@ -13,6 +13,13 @@ import numpy as np
 BASE = 0x9E3779B97F4A7C15
 MIXER = np.uint64(0xD6E8FEB86659FD93)
 HALF = np.uint64(32)
+#: Bytes hashed at once.
+PIECE_BYTES = 1 << 20
+
+BYTES = np.arange(256, dtype=np.uint8)
+#: Which bytes are white space, and each byte with A to Z in lower case.
+WHITE = (BYTES == 32) | ((BYTES >= 9) & (BYTES <= 13))
+LOWER = np.where((BYTES >= 65) & (BYTES <= 90), BYTES + np.uint8(32), BYTES)
 
 _powers: list[np.ndarray] = []
 
@@ -25,29 +32,42 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def _tables(length: int) -> list[np.ndarray]:
-    """Powers of BASE and of its inverse modulo 2**64, at least `length` of each; kept for later calls."""
-    if not _powers or len(_powers[0]) < length:
-        size = 1 << max(16, length.bit_length())
-        _powers[:] = []
+    """The first `length` powers of BASE and of its inverse modulo 2**64; kept for later calls."""
+    if not _powers:
         for factor in (BASE, pow(BASE, -1, 1 << 64)):
-            table = np.full(size, factor, np.uint64)
+            table = np.full(length, factor, np.uint64)
             table[0] = 1
             _powers.append(np.multiply.accumulate(table))
     return _powers
 
 
-def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts in order, and how many words come before each text (and in all)."""
+def word_hashes(texts: Sequence[bytes], between: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in order, and how many words come before each text (and in all).
+
+    `between` tells for each byte whether it separates words; the line feed must. The bytes are taken in pieces
+    of PIECE_BYTES, so that a long text needs little more memory than its words' hashes; a word may span pieces.
+    """
     data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
-    white = (data == 32) | ((data >= 9) & (data <= 13))
-    edges = np.diff(np.concatenate(([True], white)).astype(np.int8))
-    starts, ends = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
-    lower = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
-    powers, inverses = _tables(len(data))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((lower.astype(np.uint64) + np.uint64(1)) * powers[: len(data)], out=sums[1:])
+    powers, inverses = _tables(PIECE_BYTES)
+    starts, sums, inside = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], False
+    for at in range(0, len(data), PIECE_BYTES):
+        piece = data[at : at + PIECE_BYTES]
+        apart = between[piece]
+        edges = np.diff(np.concatenate(([True], apart, [True])).astype(np.int8))
+        begin, end = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
+        total = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum((LOWER[piece].astype(np.uint64) + np.uint64(1)) * powers[: len(piece)], out=total[1:])
+        found = (total[end] - total[begin]) * inverses[begin]
+        if inside and not apart[0]:  # the last word goes on
+            done = at - int(starts[-1][-1])
+            sums[-1][-1:] += found[:1] * np.uint64(pow(BASE, done, 1 << 64))
+            begin, found = begin[1:], found[1:]
+        inside = not apart[-1]
+        if len(begin):
+            starts.append(begin + at)
+            sums.append(found)
     offsets = np.cumsum([0, *(len(text) + 1 for text in texts)])
-    return mix((sums[ends] - sums[starts]) * inverses[starts]), np.searchsorted(starts, offsets)
+    return mix(np.concatenate(sums)), np.searchsorted(np.concatenate(starts), offsets)
 
 
 def _join(words: np.ndarray, size: int) -> np.ndarray:
