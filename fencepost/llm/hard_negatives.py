@@ -56,36 +56,39 @@ def _search(k: int, same_label: bool, percents: tuple[int, int]) -> Callable:
         if not len(anchors) or not len(block):
             return pa.table({field.split()[0]: pa.array([], pa.int64()) for field in PAIRS_SQL.split(", ")})
         ids, labels = block["vec_id"].to_numpy(), block["label"].to_numpy()
-        vectors, means, deviations = (_rows(block[name]) for name in ("vector", "means", "deviations"))
-        own = [_rows(anchors[name]) for name in ("vector", "means", "deviations")]
+        # whole numbers stay exact in doubles, of which products are fast
+        vectors, means, deviations = (_rows(block[name]).astype(float) for name in ("vector", "means", "deviations"))
+        own = [_rows(anchors[name]).astype(float) for name in ("vector", "means", "deviations")]
         found = []
 
-        def best(row: int, rest: np.ndarray, low: float, high: float) -> tuple[np.ndarray, np.ndarray]:
-            vector, mean, deviation = (matrix[row] for matrix in own)
-            start = 0
+        def possible(row: int, rest: np.ndarray, lows: list[float], highs: list[float]) -> np.ndarray:
+            """Those of `rest` whose bounds allow them among the first `k` of one of the ranges."""
+            start, low, high = 0, min(lows), max(highs)
             for segments in SEGMENTS:
                 part = slice(start, start + segments)
-                middle, spread = means[rest, part] @ mean[part], deviations[rest, part] @ deviation[part] + ROUNDING
+                mean, deviation = own[1][row, part], own[2][row, part]
+                middle, spread = (means[:, part] @ mean)[rest], (deviations[:, part] @ deviation)[rest] + ROUNDING
                 lower, upper = middle - spread, middle + spread
-                sure = lower[(lower >= low) & (upper <= high)]
+                # k rows surely in the lowest range are in each higher one, or below it
+                sure = lower[(lower >= low) & (upper <= min(highs))]
                 least = np.partition(sure, -k)[-k] if len(sure) >= k else low
                 rest = rest[(upper >= max(low, least)) & (lower <= high)]
                 start += segments
-            scores = vectors[rest].astype(np.int64) @ vector.astype(np.int64)
-            inside = (scores >= low) & (scores <= high)
-            rest, scores = rest[inside], scores[inside]
-            order = np.lexsort((ids[rest], -scores))[:k]
-            return ids[rest[order]], scores[order]
+            return rest
 
         for row, (anchor, label, positives) in enumerate(zip(*(anchors[name].to_pylist() for name in ("vec_id", "label", "positives")), strict=True)):
             rest = np.flatnonzero((labels == label) & (ids != anchor) if same_label else labels != label)
-            for positive in positives or [None]:
-                low, high = -math.inf, math.inf
-                if positive:
-                    low, high = -(-percents[0] * positive["score"] // 100), percents[1] * positive["score"] // 100
-                near, scores = best(row, rest, low, high)
-                about = [anchor, *((positive["vec_id"], positive["score"]) if positive else (0, 0))]
-                found.append((*(np.full(len(near), value, np.int64) for value in about), near, scores))
+            about, lows, highs = [(0, 0)], [-math.inf], [math.inf]
+            if positives:
+                about = [(positive["vec_id"], positive["score"]) for positive in positives]
+                lows, highs = [-(-percents[0] * score // 100) for _, score in about], [percents[1] * score // 100 for _, score in about]
+            rest = possible(row, rest, lows, highs)
+            scores = vectors[rest] @ own[0][row]
+            order = np.lexsort((ids[rest], -scores))
+            near, scores = ids[rest][order], scores[order].astype(np.int64)
+            for (positive, score), low, high in zip(about, lows, highs, strict=True):
+                first = np.flatnonzero((scores >= low) & (scores <= high))[:k]
+                found.append((*(np.full(len(first), value, np.int64) for value in (anchor, positive, score)), near[first], scores[first]))
         return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], [field.split()[0] for field in PAIRS_SQL.split(", ")])
 
     return search
