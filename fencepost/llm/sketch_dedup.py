@@ -11,7 +11,8 @@ Jaccard similarity.
    group of copies would. Pairs that pass the estimate are verified on their full sets.
 3. Lists whose sets are not all linked by then, such as those of a common passage, hold many pairs below the
    threshold. Their sets are listed anew by their full sets, where the position of a common shingle bounds the
-   similarity exactly. Only pairs that it leaves possible, and that no links join yet, are verified.
+   similarity exactly. Only pairs that it leaves possible, and that no links join yet, are verified: again with
+   the head of each list first, then with each other.
 """
 
 from __future__ import annotations
@@ -128,25 +129,41 @@ def near_copies(documents: DataFrame, percent: int = 85, size: int = 3, k: int =
         either = F.size("a_hashes") + F.size("b_hashes") - F.col("both")
         return both.where(100 * F.col("both") >= percent * either).select("a", "b")
 
-    answers = stored(components(linked(candidates)).toDF("set_key", "answer"), "answers")
+    def open_lists(lists: DataFrame, answers: DataFrame, on: str) -> DataFrame:
+        """Lists whose sets are not all joined by links yet, with the answer that each set belongs to."""
+        known = lists.join(answers, "set_key", "left").withColumn("answer", F.coalesce("answer", "set_key"))
+        several = known.groupBy(on).agg(F.min("answer").alias("low"), F.max("answer").alias("high")).where("low != high")
+        return known.join(several.select(on), on, "left_semi")
 
-    # lists with several answers: the positions of full sets' shingles, rare ones first, leave few pairs possible
-    answered = lists.join(answers, "set_key", "left").withColumn("answer", F.coalesce("answer", "set_key"))
-    several_answers = answered.groupBy("value").agg(F.min("answer").alias("low"), F.max("answer").alias("high")).where("low != high")
-    unsettled = answered.join(several_answers.select("value"), "value", "left_semi").select("set_key", "answer").distinct()
-    shingles = stored(full.join(unsettled, "set_key").select("set_key", "answer", "n_shingles", F.explode("hashes").alias("shingle")), "open-shingles")
+    def joined(links: DataFrame) -> DataFrame:
+        return stored(components(links).toDF("set_key", "answer"), "answers")
+
+    answers = joined(linked(candidates))
+
+    # the positions of full sets' shingles, rare ones first, leave few pairs possible
+    unsettled = open_lists(lists, answers, "value").select("set_key").distinct()
+    shingles = stored(full.join(unsettled, "set_key").select("set_key", "n_shingles", F.explode("hashes").alias("shingle")), "open-shingles")
     counted = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets"))
     place = F.row_number().over(Window.partitionBy("set_key").orderBy("sets", "shingle")) - 1
     placed = shingles.join(counted, "shingle").withColumn("reach", 100 * F.col("n_shingles") - (100 + percent) * place)
     # a partner of m shingles needs percent * m <= reach, and m is at least percent % of the set's own size
     placed = placed.where((F.col("sets") > 1) & (F.col("reach") >= percent * F.ceil(percent * F.col("n_shingles") / 100)))
-    placed = stored(placed, "open-lists")
-    mixed = placed.groupBy("shingle").agg(F.min("answer").alias("low"), F.max("answer").alias("high")).where("low != high")
-    placed = placed.join(mixed.select("shingle"), "shingle", "left_semi")
+    placed = stored(placed.drop("sets"), "placed-shingles")
     possible = (percent * F.col("x.n_shingles") <= F.col("y.reach")) & (percent * F.col("y.n_shingles") <= F.col("x.reach"))
-    across = linked(_pairs(placed, placed, "shingle", possible & (F.col("x.answer") < F.col("y.answer"))))
-
-    groups = components(across.union(answers.where("set_key != answer").toDF("a", "b"))).toDF("set_key", "group")
+    possible &= F.col("x.answer") != F.col("y.answer")
+
+    # first each list's set with the fewest rarer shingles meets the others, then those that are still apart meet
+    apart = stored(open_lists(placed, answers, "shingle"), "open-lists")
+    first = F.max(F.struct((F.col("reach") / F.col("n_shingles")).alias("share"), *(c for c in apart.columns if c != "shingle"))).alias("head")
+    heads = apart.groupBy("shingle").agg(first).select("shingle", "head.*")
+    answers = joined(linked(_pairs(apart, heads, "shingle", possible)).union(answers))
+    apart = stored(open_lists(placed, answers, "shingle"), "open-lists")
+    # of two sets of different answers, one at least is outside the list's commonest answer
+    commonest = apart.groupBy("shingle", "answer").count().groupBy("shingle").agg(F.max(F.struct("count", "answer")).alias("most"))
+    others = apart.join(commonest, "shingle").where("answer != most.answer").drop("most")
+    across = linked(_pairs(others, apart, "shingle", possible))
+
+    groups = components(across.union(answers)).toDF("set_key", "group")
     members = groups.join(sets.select("set_key", "doc_id"), "set_key")
     smallest = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     settled = sets.select("set_key", F.col("doc_id").alias("own")).join(groups.join(smallest, "group").drop("group"), "set_key", "left")
