@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fencepost.llm.components import stored
+from fencepost.llm.components import stored, without_rows
 
 #: Characters deleted before texts are compared.
 WHITE = " \t\n\v\f\r"
@@ -74,6 +74,8 @@ def mark_exact_copies(documents: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(documents: DataFrame) -> DataFrame:
-    """`documents` without the rows that `mark_exact_copies` drops."""
-    dropped = mark_exact_copies(documents).where("not kept").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """`documents` with one row of each group of texts that are equal apart from white space.
+
+    The row with the most characters stays, then the first. Rows without text count as empty ones.
+    """
+    return without_rows(documents, lambda rows: mark_exact_copies(rows).where("not kept"))

@@ -1,7 +1,9 @@
-"""Connected components of a graph given as a table of links, and tables stored between steps."""
+"""Connected components of a graph given as a table of links, tables stored between steps, and rows dropped one by one."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,20 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def without_rows(documents: DataFrame, dropped: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`documents` without the rows that `dropped` names.
+
+    `dropped` gets the texts as (doc_id, text), with a number of each row as doc_id in the order of the rows, and
+    returns the doc_id of those to drop. Rows that share a doc_id, or have none, are so told apart.
+    """
+    number = "row"
+    while number in documents.columns:
+        number += "_"
+    rows = stored(documents.withColumn(number, F.monotonically_increasing_id()), "numbered-rows")
+    gone = dropped(rows.select(F.col(number).alias("doc_id"), "text")).select(F.col("doc_id").alias(number)).distinct()
+    return rows.join(gone, number, "left_anti").select(*documents.columns)
+
+
 def components(links: DataFrame) -> DataFrame:
     """The component of every node that `links` (a, b) names: node, component (its smallest node).
 

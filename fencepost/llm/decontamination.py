@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fencepost.llm.batches import text_slices
+from fencepost.llm.components import without_rows
 from fencepost.llm.shingles import shingle_runs, shingle_sets
 
 #: Functions of a signature. A window of the right class shares at least a sixth of its shingles with an item
@@ -35,7 +36,7 @@ class ItemIndex:
         self.items = [(item_id, shingles) for item_id, shingles in items if len(shingles)]
         by_class = defaultdict(list)
         for i, (_, shingles) in enumerate(self.items):
-            by_class[max(3, (len(shingles) - 1).bit_length())].append(i)
+            by_class[max(0, (len(shingles) - 1).bit_length())].append(i)
         #: width of a class: for each function the minima of its items in order, and the items they belong to
         self.classes = {1 << c: [self._minima(members, m) for m in MULTIPLIERS] for c, members in by_class.items()}
 
@@ -105,6 +106,5 @@ def find_benchmark_items(documents: DataFrame, items: DataFrame, percent: int =
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """`documents` without those that hold a benchmark item."""
-    found = find_benchmark_items(documents, items).select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti").select(*documents.columns)
+    """`documents` without the rows that hold a benchmark item. Rows without text stay."""
+    return without_rows(documents, lambda rows: find_benchmark_items(rows, items))

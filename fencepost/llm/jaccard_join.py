@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fencepost.llm.batches import text_slices
-from fencepost.llm.components import components, stored
+from fencepost.llm.components import components, stored, without_rows
 from fencepost.llm.shingles import shingle_sets
 
 #: Bytes of text whose shingles a block holds, and bytes of text for each part of the hash range.
@@ -229,6 +229,5 @@ def similar_texts(documents: DataFrame, percent: int = 75, size: int = 5) -> Dat
 
 
 def drop_similar_texts(documents: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
-    """`documents` with one document of each linked group, the one with the smallest doc_id."""
-    dropped = similar_texts(documents, percent, size).where("component_id != doc_id").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """`documents` with the first row of each linked group. Rows without words are linked with nothing and stay."""
+    return without_rows(documents, lambda rows: similar_texts(rows, percent, size).where("component_id != doc_id"))

@@ -180,7 +180,12 @@ def identify_languages(documents: DataFrame, model: Model | None) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, model: Model | None, least: float = 0.4) -> DataFrame:
-    """`documents` without those whose language can't be told: `und`, or with a score below `least`."""
+    """`documents` without those whose language can't be told: `und`, or with a score below `least`.
+
+    Without a model, as where no document is labelled, nothing can be told of any language, and all stay.
+    """
+    if model is None:
+        return documents
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

@@ -18,9 +18,10 @@ import numpy as np
 #: Unicode white space, as the tokenizer's split pattern understands it.
 WHITE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
-WHITE_THEN_SPACE = [f"{white} " for white in WHITE]
-#: Distinct pieces remembered per Python worker (about 150 bytes each).
-REMEMBERED = 1_000_000
+#: White space other than spaces and line feeds, of which the first four are ASCII.
+OTHER_WHITE = WHITE.replace("\n", "").replace(" ", "")
+#: Distinct pieces remembered per Python worker (about 150 bytes each), and as many older ones.
+REMEMBERED = 800_000
 #: Pieces encoded in one call.
 JOINED = 200
 #: Longer pieces are encoded but not remembered.
@@ -33,10 +34,13 @@ def tokenizer_file(path: str | None = None) -> str:
 
 
 def split_pieces(text: str) -> list[str]:
-    """The text cut wherever white space follows other characters (spaces alone, if they stand alone)."""
-    if "\0" in text or any(pair in text for pair in WHITE_THEN_SPACE):
+    """The text cut wherever white space follows other characters."""
+    other = OTHER_WHITE[:4] if text.isascii() else OTHER_WHITE
+    if "\0" in text or any(white in text for white in other):
         return PIECE.findall(text)
-    return text.replace(" ", "\0 ").split("\0")
+    cut = text.replace(" ", "\0 ").replace("\n", "\0\n")
+    # no cut within white space
+    return cut.replace(" \0", " ").replace("\n\0", "\n").split("\0")
 
 
 class Encoder:
@@ -47,25 +51,33 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.marks = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         # in a byte-level vocabulary each character of a token stands for one byte
         vocabulary = self.tokenizer.get_vocab()
         self.widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.widths[[*vocabulary.values()]] = [len(token) for token in vocabulary]
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """The ids of each text; a null text counts as empty."""
-        pieces = [split_pieces(text or "") for text in texts]
+        """The ids of each text; a null text counts as empty. Texts with a special token in them are encoded whole."""
+        texts = [text or "" for text in texts]
+        marked = {i for i, text in enumerate(texts) if any(mark in text for mark in self.marks)}
+        pieces = [[] if i in marked else split_pieces(text) for i, text in enumerate(texts)]
         missing = set(chain.from_iterable(pieces)).difference(self.known)
+        again = missing.intersection(self.older)
+        for piece in again:
+            self.known[piece] = self.older[piece]
+        missing -= again
         self._learn(missing)
         out = [b"".join(map(self.known.__getitem__, p)) for p in pieces]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        else:
-            for piece in missing:
-                if len(piece) > LONG_PIECE:
-                    del self.known[piece]
+        for i in marked:
+            out[i] = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, "<u4").tobytes()
+        for piece in missing:
+            if len(piece) > LONG_PIECE:
+                del self.known[piece]
+        if len(self.known) > REMEMBERED:  # pieces that go on occurring come back from the older ones
+            self.known, self.older = {}, self.known
         return out
 
     def _learn(self, pieces: Iterable[str]) -> None:

@@ -23,3 +23,19 @@ def test_stages_keep_clean_documents_once(spark, tmp_path):
     assert left[2] == left[1] - {101}
     assert left[3] == left[2] - {102}
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == left[3]
+
+
+def test_no_text_is_lost_for_want_of_labels_or_distinct_ids(spark, tmp_path):
+    """Copies go row by row: of each text one row stays, whatever ids the rows have."""
+    texts = [" ".join(f"{word}{i}" for word in ("river", "mill", "bank", "summer", "stone", "leaf", "cloud")) for i in range(6)]
+    leak = "which of these four planets has the longest day and the shortest year of all"
+    rows = [(7, texts[0]), (7, texts[1]), (8, texts[0]), (8, texts[2]), (None, texts[3]), (None, texts[3]), (9, texts[4]), (9, texts[4]), (5, leak), (5, texts[5])]
+    documents = spark.createDataFrame([(*row, None, 1) for row in rows], "doc_id long, text string, lang string, row int")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    stages = dict(corpus_pipeline.STAGES)
+    left = stages["language identification"](spark, documents, str(tmp_path))
+    assert left.count() == len(rows)
+    for name in ("exact deduplication", "similarity join"):
+        assert sorted(r.text for r in stages[name](spark, left, str(tmp_path)).collect()) == sorted([*texts, leak])
+    clean = stages["benchmark decontamination"](spark, documents, str(tmp_path))
+    assert sorted((r.doc_id or 0, r.text) for r in clean.collect()) == sorted((i or 0, text) for i, text in rows if text != leak)

@@ -17,7 +17,6 @@ from fencepost.session import work_dir
 def whole():
     """Ids of a whole text in one call."""
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
