@@ -89,9 +89,9 @@ def ranked_window_stats(
     partitioned on (window, value, pos), so even one huge window of equal
     values is cut into pieces of bounded size, and the pieces are stored
     (cutting the lineage).  Each value's exact rank in its window is then
-    the two-phase numbering with the piece as its bucket.  Only the at most
-    four ranks that definition 6 reads per window are joined out, on a key
-    that includes the rank, so no window becomes one hot join key.
+    the two-phase numbering with the piece as its bucket, which gives the
+    number of the window's values as well.  Only the at most four ranks that
+    definition 6 reads per window are kept, so no window is gathered.
     """
     wkeys = list(keys) + [window_col]
     checkpoint_base(rows.sparkSession)
@@ -99,16 +99,16 @@ def ranked_window_stats(
         *wkeys, F.col(pos_col).alias("_p"), F.col(value_col).alias("_v")
     )
     pieces = vals.repartitionByRange(*wkeys, "_v", "_p").withColumn("_piece", F.spark_partition_id()).checkpoint()
-    ranked = number_series(pieces, wkeys, ["_v", "_p"], bucket_col="_piece", bucket_width=1, pos_col="_rank")
+    ranked = number_series(
+        pieces, wkeys, ["_v", "_p"], bucket_col="_piece", bucket_width=1, pos_col="_rank", total_col="n_values"
+    )
     n = F.col("n_values")
-    counts = pieces.groupBy(*wkeys).agg(F.count(F.lit(1)).alias("n_values"))
     bounds = [_hf6_bounds(n, p) for p in (0.25, 0.75)]
-    ranks = F.array_distinct(F.array(*[b for _, _, lo, hi in bounds for b in (lo, hi)]))
-    wanted = counts.select(*wkeys, F.explode(ranks).alias("_r")).select(*wkeys, (F.col("_r") - 1).alias("_rank"))
-    picks = ranked.select(*wkeys, "_rank", "_v").join(wanted, on=wkeys + ["_rank"])
-    at = picks.groupBy(*wkeys).agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("_at"))
-    windows = rows.select(*wkeys).distinct()
-    out = windows.join(counts, on=wkeys, how="left").join(at, on=wkeys, how="left")
+    picks = ranked.where((F.col("_rank") + 1).isin(*[b for _, _, lo, hi in bounds for b in (lo, hi)]))
+    at = picks.groupBy(*wkeys).agg(
+        F.max("n_values").alias("n_values"), F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("_at")
+    )
+    out = rows.select(*wkeys).distinct().join(at, on=wkeys, how="left")
     out = out.withColumn("n_values", F.coalesce(n, F.lit(0)).cast("int"))
 
     def x(rank: Column) -> Column:

@@ -18,10 +18,10 @@ from fencepost.operators.sequence import assign_windows, number_series
 READING_FIELDS = ("seq", "ts", "value")
 
 
-def numbered_readings(readings: DataFrame, window: int | None = None) -> DataFrame:
-    """Distinct readings with a value, numbered per sensor by ascending ``seq``."""
+def numbered_readings(readings: DataFrame, window: int | None = None, total_col: str | None = None) -> DataFrame:
+    """Distinct readings with a value, numbered per sensor by ascending ``seq``; ``total_col`` adds the series' length."""
     kept = readings.where(F.col("value").isNotNull())
-    out = number_series(kept, ["sensor_id"], ["seq"], dedupe=["seq"])
+    out = number_series(kept, ["sensor_id"], ["seq"], dedupe=["seq"], total_col=total_col)
     return assign_windows(out, window) if window else out
 
 

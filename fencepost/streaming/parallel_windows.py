@@ -2,13 +2,11 @@
 
 Numbering a key's part of a micro-batch in one call would put a sensor (or
 event type) that carries a large share of the stream on one core.  Here the
-per-key state lives in two small tables inside the stream's checkpoint
-folder, with the window size it was started with:
+per-key state lives in a table inside the stream's checkpoint folder, with
+the window size it was started with:
 
-* ``window_state/{even,odd}/sensors`` – per key, the next window id and the
-  arrival key of the last reading taken;
-* ``window_state/{even,odd}/pending`` – each key's open tail, at most N - 1
-  readings.
+* per key, the next window id and the arrival key of the last reading taken;
+* each key's open tail, at most N - 1 readings.
 
 Each micro-batch drops readings without a value and repeated readings, puts
 the pending tail in front, numbers every key's readings with the two-phase
@@ -17,9 +15,9 @@ window record and keeps the rest as the new tail.  Readings at or before the
 key's last taken arrival key come too late for their window, or are a second
 delivery; they are set aside under ``_late`` in the output folder.
 
-Even and odd batches write their state in turns.  Batch K reads what K - 1 wrote and
-replaces what K - 2 wrote, so the state doesn't grow with the number of batches, and a
-replayed batch writes the same data again and nothing twice.  Resuming with another
+The table is split into buckets of keys, of which a micro-batch replaces only those it brings
+readings for (:mod:`fencepost.streaming.keyed_state`).  The state doesn't grow with the number of
+batches, and a replayed batch writes the same data again and nothing twice.  Resuming with another
 window size is refused.
 """
 
@@ -40,6 +38,7 @@ from fencepost.operators.windows import collect_windows
 from fencepost.plans.sinks import write_line_protocol
 from fencepost.sources.tables import READINGS_SCHEMA
 from fencepost.streaming.jobs import EVENT_ORDER, _batch_path, _start, read_parquet_stream
+from fencepost.streaming.keyed_state import KeyedState
 
 
 def state_templates(
@@ -57,11 +56,6 @@ def _payload(order: Sequence[str], payload: Sequence[str], value: str = "value")
     return list(dict.fromkeys(list(order) + list(payload) + [value]))
 
 
-def state_path(checkpoint: str, batch_id: int) -> str:
-    """Folder of the state that micro-batch ``batch_id`` writes, inside the checkpoint."""
-    return f"{checkpoint.rstrip('/')}/window_state/{'odd' if batch_id % 2 else 'even'}"
-
-
 def _check_window_size(spark: SparkSession, checkpoint: str, window: int) -> None:
     """Record the window size in the checkpoint on first use; refuse to resume with another."""
     marker = f"{checkpoint.rstrip('/')}/window_state/size"
@@ -148,26 +142,9 @@ def window_records(numbered: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _previous_state(
-    batch: DataFrame, checkpoint: str, batch_id: int, window: int, checked: list, **cols
-) -> tuple[DataFrame, DataFrame]:
-    # A size can only change when a query starts on an existing checkpoint,
-    # so each started query checks once, on its first micro-batch.
-    if not checked:
-        _check_window_size(batch.sparkSession, checkpoint, window)
-        checked.append(window)
-    sensors, pending = state_templates(batch, **cols)
-    if batch_id == 0:
-        return sensors, pending
-    prev = state_path(checkpoint, batch_id - 1)
-    read = batch.sparkSession.read
-    return (read.schema(sensors.schema).parquet(f"{prev}/sensors"),
-            read.schema(pending.schema).parquet(f"{prev}/pending"))
-
-
 def _start_windows(
-    stream: DataFrame, dest: str, checkpoint: str, window: int, emit: Callable[[DataFrame, int], None], trigger_once: bool,
-    *, dedupe: Sequence[str] | None = ("seq",), key: str = "sensor_id", order: Sequence[str] = ("seq",),
+    stream: DataFrame, dest: str, checkpoint: str, window: int, emit: Callable[[DataFrame, int, KeyedState], None],
+    trigger_once: bool, *, dedupe: Sequence[str] | None = ("seq",), key: str = "sensor_id", order: Sequence[str] = ("seq",),
     payload: Sequence[str] = ("seq", "ts", "value"),
 ) -> StreamingQuery:
     """Number every micro-batch of ``stream``, give the rows to ``emit`` and carry the state on."""
@@ -175,18 +152,30 @@ def _start_windows(
     checked: list = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sensors, pending = _previous_state(batch, checkpoint, batch_id, window, checked, key=key, order=order, payload=payload)
+        # A size can only change when a query starts on an existing checkpoint,
+        # so each started query checks once, on its first micro-batch.
+        if not checked:
+            _check_window_size(batch.sparkSession, checkpoint, window)
+            checked.append(window)
+        sensors, pending = state_templates(batch, key=key, order=order, payload=payload)
+        # Only readings with a value take part in windows.
+        taking = batch.where(F.col(key).isNotNull() & F.col("value").isNotNull())
+        state = KeyedState(taking, f"{checkpoint.rstrip('/')}/window_state", batch_id, key)
+        # One table for both, so that a bucket whose windows are all full still has rows.
+        series = state.read("series", sensors.unionByName(pending, allowMissingColumns=True))
+        sensors = series.where(F.col("next_window_id").isNotNull()).select(*sensors.columns)
+        pending = series.where(F.col("next_window_id").isNull()).select(*pending.columns)
         numbered, next_sensors, next_pending = window_batch(
             batch, sensors, pending, window, key=key, order=order, payload=payload, dedupe=dedupe
         )
         # All outputs come from the same numbered rows: number them once.
         numbered = numbered.persist()
         try:
-            emit(numbered, batch_id)
+            emit(numbered, batch_id, state)
             late = late_arrivals(batch, sensors, key=key, order=order)
             late.write.mode("overwrite").parquet(_batch_path(f"{dest.rstrip('/')}/_late", batch_id))
-            next_pending.write.mode("overwrite").parquet(f"{state_path(checkpoint, batch_id)}/pending")
-            next_sensors.write.mode("overwrite").parquet(f"{state_path(checkpoint, batch_id)}/sensors")
+            state.write("series", next_sensors.unionByName(next_pending, allowMissingColumns=True))
+            state.close()
         finally:
             numbered.unpersist()
 
@@ -203,7 +192,7 @@ def start_parallel_reading_windows(
     ``spark.read.parquet(dest)``.
     """
 
-    def emit(numbered: DataFrame, batch_id: int) -> None:
+    def emit(numbered: DataFrame, batch_id: int, state: KeyedState) -> None:
         window_records(numbered, window).write.mode("overwrite").parquet(_batch_path(dest, batch_id))
 
     stream = read_parquet_stream(spark, source, READINGS_SCHEMA, max_files_per_trigger)
@@ -222,7 +211,7 @@ def start_parallel_reading_points(
     """
     check_method(method)
 
-    def emit(numbered: DataFrame, batch_id: int) -> None:
+    def emit(numbered: DataFrame, batch_id: int, state: KeyedState) -> None:
         full = numbered.where(F.col("_done")).drop("_done", "_m", "_base")
         scored = describe_rows(full, ["sensor_id"], ["seq", "ts", "value"], window)
         scored = scored.withColumn("anomaly_score", score(method))
@@ -250,11 +239,8 @@ def start_arrival_scores(
     """
     check_method(method)
 
-    def emit(numbered: DataFrame, batch_id: int) -> None:
-        session = numbered.sparkSession
-        last = session.createDataFrame([], FENCES_SCHEMA)
-        if batch_id:
-            last = session.read.schema(FENCES_SCHEMA).parquet(f"{state_path(checkpoint, batch_id - 1)}/fences")
+    def emit(numbered: DataFrame, batch_id: int, state: KeyedState) -> None:
+        last = state.read("fences", numbered.sparkSession.createDataFrame([], FENCES_SCHEMA))
         full = numbered.where(F.col("_done")).select("sensor_id", "window_id", "pos", "value")
         known = describe_windows(full, ["sensor_id"], window).select("sensor_id", "window_id", "q1", "q3")
         known = known.unionByName(last.drop("tail"))
@@ -268,7 +254,7 @@ def start_arrival_scores(
         latest = known.groupBy("sensor_id").agg(F.max(F.struct("window_id", "q1", "q3")).alias("w"))
         tails = numbered.where(~F.col("_done")).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("tail"))
         fences = latest.join(tails, "sensor_id", "left").select("sensor_id", "w.*", F.coalesce("tail", F.lit(0)).alias("tail"))
-        fences.write.mode("overwrite").parquet(f"{state_path(checkpoint, batch_id)}/fences")
+        state.write("fences", fences)
 
     stream = read_parquet_stream(spark, source, READINGS_SCHEMA, max_files_per_trigger)
     return _start_windows(stream, dest, checkpoint, window, emit, trigger_once)
@@ -287,7 +273,7 @@ def start_parallel_event_scores(
     """
     check_method(method)
 
-    def emit(numbered: DataFrame, batch_id: int) -> None:
+    def emit(numbered: DataFrame, batch_id: int, state: KeyedState) -> None:
         full = numbered.where(F.col("_done")).drop("_done", "_m", "_base")
         scored = describe_rows(full, [key], EVENT_ORDER, window).withColumn("anomaly_score", score(method))
         scored = scored.drop("q1", "q3", "iqr", "pos").withColumn("run", F.lit(run))
