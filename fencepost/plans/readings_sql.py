@@ -10,10 +10,10 @@ Run them with the DuckDB session time zone set to UTC.
 # Distinct readings with a value, numbered per sensor by seq, cut into
 # windows of ``window``; ``fw`` keeps full windows, ``st`` adds the window's
 # quartiles (Hyndman-Fan definition 6 on the non-NaN values).
-def _reading_windows(window: int) -> str:
+def reading_windows_sql(window: int, source: str = "readings") -> str:
     return f"""
 WITH r AS (
-  SELECT * FROM readings WHERE value IS NOT NULL
+  SELECT * FROM {source} WHERE value IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1
 ), n AS (
   SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY seq) - 1 AS pos FROM r
@@ -45,7 +45,7 @@ WITH r AS (
 """
 
 
-_WINDOWS = _reading_windows(100)
+_WINDOWS = reading_windows_sql(100)
 
 
 def _band(lo: str, hi: str) -> str:
@@ -213,7 +213,7 @@ def _window_size_scores(window: int) -> str:
         f"FROM (SELECT sensor_id, {sc} AS sc FROM fs) GROUP BY sensor_id"
         for m, sc in (("default", DEFAULT_SCORE), ("tukey", TUKEY_SCORE))
     ]
-    return f"SELECT * FROM ({_reading_windows(window)} {' UNION ALL '.join(parts)})"
+    return f"SELECT * FROM ({reading_windows_sql(window)} {' UNION ALL '.join(parts)})"
 
 
 WINDOW_SIZE_SCORES_SQL = " UNION ALL ".join(_window_size_scores(w) for w in (25, 50, 100, 200, 400))
@@ -244,7 +244,7 @@ SELECT sensor_id, any_value(n) AS n, min(k) FILTER (WHERE outside * 1000 <= n *
 FROM ranked GROUP BY sensor_id"""
 
 
-def _store(score: str) -> str:
+def store_sql(score: str) -> str:
     return f"""
   SELECT sensor_id::VARCHAR AS sensor_tag, epoch_ms(ts) AS time_ms, arg_max(value, seq) AS value,
     CASE {score} WHEN 0 THEN '0.0' WHEN 0.5 THEN '0.5' WHEN 1 THEN '1.0' ELSE '-1.0' END AS score_tag
@@ -252,8 +252,8 @@ def _store(score: str) -> str:
 
 
 METHOD_SWITCH_CHANGES_SQL = _WINDOWS + f"""
-, o AS ({_store(DEFAULT_SCORE)}
-), t AS ({_store(TUKEY_SCORE)}
+, o AS ({store_sql(DEFAULT_SCORE)}
+), t AS ({store_sql(TUKEY_SCORE)}
 )
 SELECT sensor_tag, score_tag, time_ms, CASE WHEN t.value IS NULL THEN 'delete' ELSE 'write' END AS action, t.value
 FROM o FULL JOIN t USING (sensor_tag, score_tag, time_ms)

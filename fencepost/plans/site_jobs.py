@@ -35,6 +35,13 @@ def site_outlier_hours(spark: SparkSession, tables: str, window: int = 100) -> D
     return out.withColumn("share_high", F.col("n_sensors_high") / F.col("n_sensors"))
 
 
+def exported_readings(lines: DataFrame, channels: DataFrame) -> DataFrame:
+    """Readings of export lines with their ``logger``, ``position`` and the ``sensor_id`` that the column carried then."""
+    exported = W.parse_values(lines).withColumnRenamed("sensor", "position")
+    exported = exported.withColumn("logger", F.regexp_extract("file_name", r"(?s)^(.*)/", 1)).where(F.contains("file_name", F.lit("/")))
+    return join_wired(exported, wired_spans(channels), ["logger", "position"])
+
+
 def combine_readings(readings: DataFrame, lines: DataFrame, channels: DataFrame) -> DataFrame:
     """One reading per sensor and device time: the log's last one or, where it has none, the last one exported.
 
@@ -47,10 +54,7 @@ def combine_readings(readings: DataFrame, lines: DataFrame, channels: DataFrame)
     ).alias("held")
     zero, no_name = F.lit(0), F.lit("")
     log = readings.where("value is not null").select("sensor_id", "ts", held("log", F.col("seq"), no_name, zero, zero))
-    exported = W.parse_values(lines).withColumnRenamed("sensor", "position")
-    exported = exported.withColumn("logger", F.regexp_extract("file_name", r"(?s)^(.*)/", 1)).where(F.contains("file_name", F.lit("/")))
-    exported = join_wired(exported, wired_spans(channels), ["logger", "position"])
-    exported = exported.select("sensor_id", "ts", held("export", zero, F.col("file_name"), F.col("line_no"), F.col("position")))
+    exported = exported_readings(lines, channels).select("sensor_id", "ts", held("export", zero, F.col("file_name"), F.col("line_no"), F.col("position")))
     # "log" sorts after "export", then the later reading
     kept = log.unionByName(exported).groupBy("sensor_id", "ts").agg(F.max("held").alias("held"))
     return kept.select("sensor_id", "ts", "held.value", "held.source")

@@ -5,6 +5,8 @@ import os
 import pytest
 
 from fencepost.plans import events_jobs as E
+from fencepost.plans import health_jobs as H
+from fencepost.plans import health_sql as HS
 from fencepost.plans import other_sql as O
 from fencepost.plans import point_jobs as P
 from fencepost.plans import readings_jobs as R
@@ -57,6 +59,9 @@ CASES = {
     "latest_points": (P.latest_points, O.LATEST_POINTS_SQL),
     "point_overwrites": (P.point_overwrites, O.POINT_OVERWRITES_SQL),
     "rescored_points": (P.rescored_points, O.RESCORED_POINTS_SQL),
+    "silent_sensors": (H.silent_sensors, HS.SILENT_SENSORS_SQL),
+    "clean_readings_to_points": (H.clean_readings_to_points, HS.CLEAN_READINGS_TO_POINTS_SQL),
+    "audit_store": (H.audit_store, HS.AUDIT_STORE_SQL),
     "validate_run_options": (RJ.validate_run_options, O.VALIDATE_RUN_OPTIONS_SQL),
 }
 
