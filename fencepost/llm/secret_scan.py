@@ -66,9 +66,11 @@ def train(samples: DataFrame) -> list[float]:
     count of one half, so without samples every string is neutral.
     Null values and labels are left out. The result has (len(ALPHABET) + 1) ** 2 numbers whatever the input.
     """
-    pairs = samples.where("length(value) > 1 and secret is not null").select("secret", "value", F.explode(F.sequence(F.lit(1), F.length("value") - 1)).alias("i"))
-    code = lambda i: F.instr(F.lit(ALPHABET), F.substring("value", i, F.lit(1)))
-    counted = pairs.groupBy("secret", code(F.col("i")).alias("a"), code(F.col("i") + 1).alias("b")).count().collect()
+    codes = F.transform(F.split("value", ""), lambda c: F.instr(F.lit(ALPHABET), c))
+    rows = samples.where("length(value) > 1 and secret is not null").select("secret", codes.alias("codes"))
+    rest = F.size("codes") - 1
+    pairs = F.zip_with(F.slice("codes", F.lit(1), rest), F.slice("codes", F.lit(2), rest), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    counted = rows.select("secret", F.explode(pairs).alias("pair")).groupBy("secret", "pair.a", "pair.b").count().collect()
     logs = []
     for secret in (True, False):
         counts = [[0] * WIDTH for _ in range(WIDTH)]

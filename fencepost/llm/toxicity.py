@@ -59,25 +59,26 @@ def log_odds(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -
 def segments(hits: list[tuple[int, float]]) -> list[tuple[int, int, float]]:
     """All maximal scoring segments of a text in which `hits` (position, score) stand out and other words cost COST.
 
-    Each segment (first, last, score) is kept with the running totals left of it and at its end. A new
-    one joins an earlier one when it starts higher than that did and ends higher still.
+    Each segment (first, last, score) is kept with the running totals left of it and at its end, and with
+    the place of the nearest one before it that starts lower. A new one joins an earlier one when it starts
+    higher than that did and ends higher still. Following those places, the search looks at each segment once.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total, before = 0.0, 0
     for position, score in hits:
         left = total - COST * (position - before)
         total, before = left + score, position + 1
-        first, start = position, left
+        first, start, lower = position, left, len(found) - 1
         while True:
-            k = len(found) - 1
-            while k >= 0 and found[k][2] >= start:
-                k -= 1
-            if k < 0 or found[k][3] >= total:
+            while lower >= 0 and found[lower][2] >= start:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= total:
                 break
-            first, start = found[k][0], found[k][2]
-            del found[k:]
-        found.append((first, position, start, total))
-    return [(first, last, end - start) for first, last, start, end in found]
+            joined = lower
+            first, _, start, _, lower = found[joined]
+            del found[joined:]
+        found.append((first, position, start, total, lower))
+    return [(first, last, end - start) for first, last, start, end, _ in found]
 
 
 @dataclass
