@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import math
 import re
+from collections import defaultdict
 
 import pytest
 
@@ -146,3 +147,38 @@ def test_csv_points_are_windows_of_loaded_readings(spark, sf001):
         counts[(p.file_name, p.sensor, p.window_id)] = counts.get((p.file_name, p.sensor, p.window_id), 0) + 1
     # A window holds 100 readings; those with NaN or infinite values are not written.
     assert max(counts.values()) == 100 and min(counts.values()) > 90
+
+
+def test_single_steps_of_loading(spark, sf001, lines):
+    kept = [(r.file_name, r.line_no, r.line.removesuffix("\r"), f) for r in lines if r.line_no > 0 for f in [fields(r.line)] if len(f) > 1]
+    assert sorted(map(tuple, C.drop_short_rows(spark, sf001).collect())) == sorted(k[:3] for k in kept)
+    dated = [(name, no, ts, f) for name, no, _, f in kept if (ts := strict_ts(f[0]))]
+    assert sorted(map(tuple, C.drop_bad_timestamps(spark, sf001).collect())) == sorted(d[:3] for d in dated)
+    cells = [(name, no, p, ts, cell) for name, no, ts, f in dated for p, cell in enumerate(f[1:], start=1)]
+    assert sorted(map(tuple, C.unpivot_sensors(spark, sf001).collect())) == sorted(cells)
+    values = [(*c[:4], str(v)) for c in cells if (v := java_double(c[4])) is not None]
+    assert sorted((*r[:4], str(r.value)) for r in C.parse_values(spark, sf001).collect()) == sorted(values)
+
+
+def test_timestamps_that_differ_between_the_modes(spark, sf001, lines):
+    texts = [(r.file_name, r.line_no, fields(r.line)[0]) for r in lines if r.line_no > 0]
+    want = {(name, no): (t, strict_ts(t), compat_ts(t)) for name, no, t in texts if strict_ts(t) != compat_ts(t)}
+    assert {(r.file_name, r.line_no): tuple(r[2:]) for r in C.timestamp_mode_differences(spark, sf001).collect()} == want
+
+
+def test_inventory_counts_the_loaded_readings(spark, sf001, lines):
+    series = defaultdict(list)
+    for name, no, sensor, _, value in _readings_and_rejects(lines)[0]:
+        series[name, sensor].append((no, value == "NaN"))
+    want = sorted((*key, len(rows), sum(nan for _, nan in rows), len(rows) // 100, len(rows) % 100, min(rows)[0], max(rows)[0])
+                  for key, rows in series.items())
+    assert sorted(map(tuple, C.csv_series_inventory(spark, sf001).collect())) == want
+
+
+def test_collisions_are_points_written_over_each_other(spark, sf001):
+    points = defaultdict(list)
+    for p in C.csv_to_points_compat(spark, sf001).collect():
+        assert p.time_ms % 1000 == 0 and p.line.endswith(f" {p.time_ms}")
+        points[p.file_name, p.sensor, p.time_ms, p.score_tag].append(p.line_no)
+    want = sorted((*key, len(at), max(at)) for key, at in points.items() if len(at) > 1)
+    assert sorted(map(tuple, C.compat_time_collisions(spark, sf001).collect())) == want
