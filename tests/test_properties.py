@@ -28,6 +28,18 @@ def test_two_phase_numbering_equals_row_number(spark, rows, n, width):
     assert out.count() == sum(n * (m // n) for m in counts.values())
 
 
+def test_copies_are_dropped_without_hashing_rows(spark, capsys):
+    rows = spark.createDataFrame([(k, seq, seq / 2) for k, seq in [(1, 9), (1, 4), (2, 4), (1, 9), (1, 7), (2, 4)]], "k int, seq long, value double")
+    numbered = number_series(rows, ["k"], ["seq"], dedupe=["seq"], bucket_width=5, total_col="n")
+    assert sorted(map(tuple, numbered.select("k", "seq", "value", "pos", "n").collect())) == [
+        (1, 4, 2.0, 0, 3), (1, 7, 3.5, 1, 3), (1, 9, 4.5, 2, 3), (2, 4, 2.0, 0, 1)
+    ]
+    capsys.readouterr()
+    numbered.explain()
+    # a hash table of whole rows would keep the first value of each
+    assert "first(" not in capsys.readouterr().out
+
+
 @settings(max_examples=25, deadline=None)
 @given(values=st.lists(st.floats(-1e9, 1e9, allow_nan=False), min_size=1, max_size=60))
 def test_quartiles_match_weibull(spark, values):
