@@ -6,7 +6,9 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from fencepost.operators import sequence
 from fencepost.operators.scoring import detect_anomalies, window_stats
+from fencepost.sources.readings import numbered_readings
 from fencepost.sources.tables import read_table
 
 NAN, INF = float("nan"), float("inf")
@@ -76,3 +78,13 @@ def test_time_spans_without_gathering(spark, sf001, window):
     by_rows = window_time_spans(spark, sf001, window, gathered=False)
     assert gathered.schema == by_rows.schema
     assert _rows(gathered) == _rows(by_rows)
+
+
+def test_large_tables_are_numbered_in_more_partitions(spark, monkeypatch):
+    rows = spark.range(4000).selectExpr("id as seq", "id % 3 as sensor_id", "timestamp_seconds(id) as ts", "double(id % 17) as value")
+    usual = {r.seq: r.pos for r in numbered_readings(rows).collect()}
+    assert sequence.partitions_for(rows) is None
+    monkeypatch.setattr(sequence, "ROWS_PER_PARTITION", 40)
+    numbered = numbered_readings(rows)
+    assert numbered.rdd.getNumPartitions() == 100
+    assert {r.seq: r.pos for r in numbered.collect()} == usual
