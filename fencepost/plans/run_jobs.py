@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fencepost.operators.scoring import METHODS, score
+from fencepost.operators.sequence import partitions_for
 from fencepost.operators.stats import ranked_window_stats
 from fencepost.plans.options import validate_options
 from fencepost.session import checkpoint_base
@@ -46,7 +47,9 @@ def sweep_run_configs(spark: SparkSession, tables: str) -> DataFrame:
     # Windows that the series fills.
     rows = rows.where(F.col("window_id") < F.floor(F.col("length") / F.col("window"))).drop("length")
     keys = ["window", "sensor_id", "window_id"]
-    described = rows.join(ranked_window_stats(rows, keys[:2]), keys)
+    parts = partitions_for(rows)
+    dealt = rows.repartition(parts, *keys) if parts else rows
+    described = dealt.join(ranked_window_stats(rows, keys[:2], num_partitions=parts), keys)
     counts = []
     for method in METHODS:
         s = score(method)

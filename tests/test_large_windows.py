@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fencepost.operators import sequence
 from fencepost.operators.scoring import detect_anomalies, window_stats
+from fencepost.operators.stats import ranked_window_stats
 from fencepost.sources.readings import numbered_readings
 from fencepost.sources.tables import read_table
 
@@ -88,3 +89,8 @@ def test_large_tables_are_numbered_in_more_partitions(spark, monkeypatch):
     numbered = numbered_readings(rows)
     assert numbered.rdd.getNumPartitions() == 100
     assert {r.seq: r.pos for r in numbered.collect()} == usual
+
+
+def test_ranking_in_a_given_number_of_pieces(spark):
+    rows = spark.range(3000).selectExpr("id % 2 as sensor_id", "id div 700 as window_id", "id as pos", "double(id * 37 % 101) as value")
+    assert _rows(ranked_window_stats(rows, ["sensor_id"], num_partitions=23)) == _rows(ranked_window_stats(rows, ["sensor_id"]))
