@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from fencepost.operators.health import value_key
 from fencepost.plans import readings_jobs as R
 from fencepost.sources.tables import READINGS_SCHEMA
 
@@ -56,3 +59,10 @@ def test_stuck_sensor_runs(spark, tmp_path):
         (2, "0.0", 13, 15, 3),
         (2, "nan", 9, 12, 3),
     ]
+
+
+def test_values_share_a_key_only_if_they_are_equal(spark):
+    values = [0.0, -0.0, float("nan"), -float("nan"), 1.0, 1.0000000000000002, 5e-324, -1.0, float("inf"), None]
+    keys = [r.key for r in spark.createDataFrame([(v,) for v in values], "value double").select(value_key(F.col("value")).alias("key")).collect()]
+    assert keys[0] == keys[1] and keys[2] == keys[3] and keys[-1] is None
+    assert len(set(keys)) == len(values) - 2
