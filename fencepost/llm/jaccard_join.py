@@ -31,7 +31,9 @@ from fencepost.llm.components import components, stored, without_rows
 from fencepost.llm.shingles import shingle_sets
 
 #: Bytes of text whose shingles a block holds, and bytes of text for each part of the hash range.
-BLOCK_BYTES, PART_BYTES = 16_000_000, 24_000_000
+BLOCK_BYTES, PART_BYTES = 6_000_000, 24_000_000
+#: Bytes of text cut into shingles at once: temporary arrays take many times as much.
+TEXT_BYTES = 1_000_000
 #: At least 2**8 parts: with 32 further bits, shingles are told apart by 40 bits or more.
 LEAST_PART_BITS = 8
 
@@ -54,10 +56,12 @@ def _blocks(part_bits: int, size: int):
         about = np.stack([np.array([i or 0 for i in ids], "<i8"), known, sizes])
         yield _record((-1 - block, block, -1, about.tobytes(), b"".join(digests), None))
         shingles, rows = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype="<i4"), sizes)
-        parts = (shingles >> np.uint64(64 - part_bits)).astype(np.int64)
+        sets.clear()
+        parts = (shingles >> np.uint64(64 - part_bits)).astype(np.uint16 if part_bits <= 16 else np.int64)
         order = np.argsort(parts, kind="stable")
         keys, rows = (shingles >> np.uint64(32 - part_bits)).astype("<u4")[order], rows[order]
         found, starts, lengths = np.unique(parts[order], return_index=True, return_counts=True)
+        del shingles, parts, order
         for part, start, end in zip(found.tolist(), starts.tolist(), (starts + lengths).tolist(), strict=True):
             yield _record((part, block, part, rows[start:end].tobytes(), keys[start:end].tobytes(), None))
 
@@ -65,7 +69,7 @@ def _blocks(part_bits: int, size: int):
         block, held = TaskContext.get().partitionId() << 32, 0
         ids: list = []
         sets: list[np.ndarray] = []
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, TEXT_BYTES):
             texts = [(text or "").encode() for text in batch["text"].to_pylist()]
             ids += batch["doc_id"].to_pylist()
             sets += shingle_sets(texts, size)

@@ -14,7 +14,7 @@ BASE = 0x9E3779B97F4A7C15
 MIXER = np.uint64(0xD6E8FEB86659FD93)
 HALF = np.uint64(32)
 #: Bytes hashed at once.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 17
 
 BYTES = np.arange(256, dtype=np.uint8)
 #: Which bytes are white space, and each byte with A to Z in lower case.

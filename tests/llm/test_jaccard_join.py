@@ -2,10 +2,14 @@
 
 import random
 import re
+import tracemalloc
 from itertools import combinations
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
+from fencepost.llm import jaccard_join
 from fencepost.llm.components import components
 from fencepost.llm.jaccard_join import similar_texts
 
@@ -70,3 +74,17 @@ def test_components_of_chains_stars_and_pairs(spark):
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     links = [(a, b) for a, b in links if a != b]
     assert found == smallest_reachable({n for link in links for n in link}, links)
+
+
+def test_shingles_of_many_texts_take_little_memory(monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    choose = random.Random(2)
+    texts = [" ".join(str(choose.randrange(10**5)) for _ in range(1000)) for _ in range(3000)]
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    del texts
+    tracemalloc.start()
+    for _ in jaccard_join._blocks(8, 5)([batch]):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60_000_000, peak
