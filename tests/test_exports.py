@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fencepost.plans.export_jobs import load_multiline_exports, write_wide_csv
+from fencepost.plans.export_jobs import load_multiline_exports, write_text_files, write_wide_csv
 from fencepost.sources import quoted_records
 from fencepost.sources.tables import CHANNELS_SCHEMA, READINGS_SCHEMA, read_table
 from fencepost.sources.wide_csv import load_readings, parse_values, read_export_lines
@@ -100,3 +100,15 @@ def test_readings_of_one_second_stand_on_lines_of_their_own(spark, tmp_path):
     files = list((tmp_path / "exports").rglob("part-*.txt"))
     assert [f.read_text() for f in files] == ["time,1,2,3,4\n2026-02-01T23:59:59Z,1.0,,2.5,\n2026-02-01T23:59:59Z,-0.0,,,\n"]
     assert load_readings(read_export_lines(spark, str(tmp_path / "exports"))).count() == 3
+
+
+def test_a_folder_has_one_file_however_its_lines_come(spark, tmp_path):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        rows = spark.range(60).selectExpr("concat('a%20b/', id div 20) folder", "concat('é', id) line").coalesce(1)
+        for _ in range(2):  # written again, it is the same
+            write_text_files(rows, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    found = {str(f.relative_to(tmp_path)): f.read_text() for f in tmp_path.rglob("*") if f.is_file()}
+    assert found == {f"a%20b/{k}/part-00000.txt": "".join(f"é{i}\n" for i in range(20 * k, 20 * k + 20)) for k in range(3)}
